@@ -50,7 +50,11 @@ def _sort_key(row):
             out.append((0, ""))
         elif isinstance(v, float):
             out.append((1, f"{v:.6g}"))
-        elif isinstance(v, (int, Decimal)):
+        elif isinstance(v, bool):
+            out.append((1, str(v)))
+        elif isinstance(v, int):
+            out.append((1, f"{v:024d}"))
+        elif isinstance(v, Decimal):
             out.append((1, f"{float(v):.12g}"))
         else:
             out.append((1, str(v)))
