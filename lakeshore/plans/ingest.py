@@ -135,8 +135,10 @@ def ticks_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- reference SQL
 # Independent DuckDB statements of the same results, used by the tests as oracles.
 
-CLEAN_TICKS_CTE = r"""
-WITH typed AS (
+def clean_ticks_cte(source: str = "ticks_raw", name: str = "clean") -> str:
+    """DuckDB CTE pair ``<name>_typed, <name>``: the clean ticks of ``source``."""
+    return rf"""
+{name}_typed AS (
     SELECT venue, tick_id,
            replace(upper(trim(symbol)), '/', '-') AS symbol,
            trade_ts,
@@ -145,22 +147,25 @@ WITH typed AS (
            TRY_CAST(trim(qty) AS DECIMAL(24,8)) AS qty,
            CASE WHEN lower(trim(side)) IN ('buy', 'b') THEN 'buy' ELSE 'sell' END AS side,
            account_id, ingest_ts, src_file, line_no
-    FROM ticks_raw
+    FROM {source}
     WHERE trade_ts IS NOT NULL
-      AND coalesce(regexp_full_match(trim(price), '[0-9]{1,16}(\.[0-9]{1,8})?'), false)
+      AND coalesce(regexp_full_match(trim(price), '[0-9]{{1,16}}(\.[0-9]{{1,8}})?'), false)
       AND TRY_CAST(trim(price) AS DECIMAL(24,8)) > 0
-      AND coalesce(regexp_full_match(trim(qty), '[0-9]{1,16}(\.[0-9]{1,8})?'), false)
+      AND coalesce(regexp_full_match(trim(qty), '[0-9]{{1,16}}(\.[0-9]{{1,8}})?'), false)
       AND TRY_CAST(trim(qty) AS DECIMAL(24,8)) > 0
       AND lower(trim(side)) IN ('buy', 'b', 'sell', 's')
 ),
-clean AS (
+{name} AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY venue, tick_id
                                      ORDER BY ingest_ts DESC, src_file DESC, line_no DESC) AS rn
-        FROM typed) WHERE rn = 1
+        FROM {name}_typed) WHERE rn = 1
 )
 """
 
+
+CLEAN_TICKS_CTE = "WITH " + clean_ticks_cte()
+
 INGEST_TICKS_SQL = CLEAN_TICKS_CTE + "SELECT * FROM clean"
 
 REJECT_REASON_SQL = r"""
