@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.session import exists as _exists
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       mode: str = "overwrite", fmt: str = "parquet",
@@ -26,7 +28,9 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         df = df.repartition(*[F.col(c) for c in partition_by], spread)
     writer = df.write.mode(mode).format(fmt)
-    if dynamic:
+    # Dynamic overwrite only matters when partitions already exist; a first write
+    # skips its extra staging and renames.
+    if dynamic and _exists(df.sparkSession, path):
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
