@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.joins import asof_join
 from lakeshore.plans.ingest import CLEAN_TICKS_CTE, load_clean_ticks
-from lakeshore.plans.wallets import VALID_CHANGES_SQL, valid_changes
+from lakeshore.plans.wallets import VALID_CHANGES_CTE, valid_changes
 from lakeshore.sources.tables import read_table
 
 
@@ -69,7 +69,7 @@ TRADING_WALLET_OWNERS_SQL = CLEAN_TICKS_CTE + """
 SELECT * FROM wallets w WHERE EXISTS (SELECT 1 FROM clean c WHERE c.account_id = w.account_id)
 """
 
-TICK_ASOF_BALANCE_SQL = CLEAN_TICKS_CTE + ", " + VALID_CHANGES_SQL + """
+TICK_ASOF_BALANCE_SQL = CLEAN_TICKS_CTE + ", " + VALID_CHANGES_CTE + """
 , t AS (SELECT venue, tick_id, account_id, trade_ts FROM clean WHERE account_id IS NOT NULL),
 m AS (
     SELECT t.venue, t.tick_id, v.change_seq, v.wallet_id, v.balance, v.change_ts,

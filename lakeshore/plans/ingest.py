@@ -18,8 +18,10 @@ from lakeshore.sources.partitioned import read_partitioned, write_partitioned
 from lakeshore.sources.tables import read_table
 
 TICK_KEY = ["venue", "tick_id"]
-# Among repeated keys the latest arrival wins; (src_file, line_no) breaks ties.
-LATEST_ARRIVAL = ["ingest_ts", "src_file", "line_no"]
+# Among repeated keys the latest arrival wins; (src_file, line_no) breaks ties.  Rows
+# equal on all three are ordered by their remaining values, so the pick is
+# deterministic even for conflicting copies of one landing line.
+LATEST_ARRIVAL = ["ingest_ts", "src_file", "line_no", "trade_ts", "price", "qty", "side", "symbol", "account_id"]
 
 
 def typed_valid_ticks(raw: DataFrame) -> DataFrame:
@@ -135,8 +137,16 @@ def ticks_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- reference SQL
 # Independent DuckDB statements of the same results, used by the tests as oracles.
 
-def clean_ticks_cte(source: str = "ticks_raw", name: str = "clean") -> str:
-    """DuckDB CTE pair ``<name>_typed, <name>``: the clean ticks of ``source``."""
+LATEST_ORDER_SQL = ("ingest_ts DESC, src_file DESC, line_no DESC, trade_ts DESC NULLS LAST, price DESC NULLS LAST, "
+                    "qty DESC NULLS LAST, side DESC NULLS LAST, symbol DESC NULLS LAST, account_id DESC NULLS LAST")
+EARLIEST_ORDER_SQL = ("ingest_ts, src_file, line_no, trade_ts NULLS FIRST, price NULLS FIRST, qty NULLS FIRST, "
+                      "side NULLS FIRST, symbol NULLS FIRST, account_id NULLS FIRST")
+
+
+def clean_ticks_cte(source: str = "ticks_raw", name: str = "clean", earliest: bool = False) -> str:
+    """DuckDB CTE pair ``<name>_typed, <name>``: the clean ticks of ``source``
+    (latest arrival per key, or the earliest with ``earliest``)."""
+    order = EARLIEST_ORDER_SQL if earliest else LATEST_ORDER_SQL
     return rf"""
 {name}_typed AS (
     SELECT venue, tick_id,
@@ -158,7 +168,7 @@ def clean_ticks_cte(source: str = "ticks_raw", name: str = "clean") -> str:
 {name} AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY venue, tick_id
-                                     ORDER BY ingest_ts DESC, src_file DESC, line_no DESC) AS rn
+                                     ORDER BY {order}) AS rn
         FROM {name}_typed) WHERE rn = 1
 )
 """

@@ -117,8 +117,14 @@ def replication_watch(spark: SparkSession, data_dir: str, prefix: str = AUDIT_PR
     serving = dn.filter(~F.col("decommissioned")).select("host_id")
     replicas = finalized_replicas(reports).join(F.broadcast(serving), "host_id")
     sig_hosts = replicas.groupBy("block_id").agg(F.array_sort(F.collect_set("host_id")).alias("hosts"))
-    blocks = (known_blocks(reports, files).join(sig_hosts, "block_id", "left")
-              .select("target", in_prefix(F.col("path"), prefix).alias("under_prefix"),
+    # A block counts once: the largest target among its listed files, and under the
+    # prefix if any of its files is.
+    per_block = (known_blocks(reports, files)
+                 .groupBy("block_id")
+                 .agg(F.max("target").alias("target"),
+                      F.bool_or(in_prefix(F.col("path"), prefix)).alias("under_prefix")))
+    blocks = (per_block.join(sig_hosts, "block_id", "left")
+              .select("target", "under_prefix",
                       F.coalesce(F.col("hosts"), F.array().cast("array<bigint>")).alias("hosts")))
     sigs = (blocks.groupBy("hosts", "target", "under_prefix").agg(F.count(F.lit(1)).alias("n_blocks"))
                   .withColumn("sig_id", F.xxhash64("hosts", "target", "under_prefix")))
@@ -352,9 +358,9 @@ ticks AS (SELECT s + to_seconds(30 * k) AS t FROM span,
 live AS (SELECT t.t, d.host_id, d.decommissioned FROM ticks t JOIN datanodes d ON true
          WHERE EXISTS (SELECT 1 FROM dn_heartbeats h WHERE h.host_id = d.host_id AND h.beat_ts <= t.t
                        AND h.beat_ts >= t.t - INTERVAL 90 SECOND)),
-blocks AS (SELECT DISTINCT b.block_id, f.replication AS target,
-                  (f.path = '/datasets' OR f.path LIKE '/datasets/%') AS pre
-           FROM block_reports b JOIN fs_files f USING (file_id)),
+blocks AS (SELECT b.block_id, max(f.replication) AS target,
+                  bool_or(f.path = '/datasets' OR f.path LIKE '/datasets/%') AS pre
+           FROM block_reports b JOIN fs_files f USING (file_id) GROUP BY b.block_id),
 reps AS (SELECT DISTINCT block_id, host_id FROM block_reports WHERE state = 'FINALIZED' AND host_id IS NOT NULL),
 per AS (SELECT t.t, b.block_id, b.target, b.pre,
                (SELECT count(*) FROM reps r JOIN live l ON l.host_id = r.host_id

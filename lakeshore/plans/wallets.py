@@ -329,7 +329,7 @@ def change_feed_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- reference SQL
 # Independent DuckDB statements of the same results, used by the tests as oracles.
 
-VALID_CHANGES_SQL = """
+VALID_CHANGES_CTE = """
 valid_changes AS (
     SELECT change_seq, batch_id, wallet_id, upper(trim(op)) AS op, account_id, asset, balance, status, change_ts
     FROM (SELECT DISTINCT * FROM wallet_changes)
@@ -338,7 +338,7 @@ valid_changes AS (
 )
 """
 
-_MERGED_SQL = "WITH " + VALID_CHANGES_SQL + """
+_MERGED_SQL = "WITH " + VALID_CHANGES_CTE + """
 , last AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wallet_id ORDER BY batch_id DESC, change_seq DESC) AS rn
                    FROM valid_changes) WHERE rn = 1
@@ -364,7 +364,7 @@ WALLET_PURGE_DELETE_SQL = """
 SELECT * FROM wallets WHERE NOT coalesce(status = 'closed' AND balance = 0, false)
 """
 
-WALLET_SCHEMA_APPEND_SQL = "WITH " + VALID_CHANGES_SQL + """
+WALLET_SCHEMA_APPEND_SQL = "WITH " + VALID_CHANGES_CTE + """
 , ins AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wallet_id ORDER BY change_seq DESC) AS rn
                    FROM valid_changes WHERE op = 'I') WHERE rn = 1
@@ -401,7 +401,7 @@ FROM wallets w JOIN a USING (asset)
 WHERE w.balance > a.m AND EXISTS (SELECT 1 FROM wallet_changes c WHERE c.wallet_id = w.wallet_id)
 """
 
-_HISTORY_SQL = "WITH " + VALID_CHANGES_SQL + """
+_HISTORY_SQL = "WITH " + VALID_CHANGES_CTE + """
 , per_batch AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wallet_id, batch_id ORDER BY change_seq DESC) AS rn
                    FROM valid_changes) WHERE rn = 1
