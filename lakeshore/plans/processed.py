@@ -80,7 +80,7 @@ def replace_day(spark: SparkSession, path: str, new: DataFrame, where) -> None:
     write_partitioned(new, path, ["trade_date"], mode="overwrite", dynamic=True)
 
 
-def processed_compact(spark: SparkSession, data_dir: str, small_file_rows: int = 200) -> DataFrame:
+def processed_compact(spark: SparkSession, data_dir: str, small_file_rows: int = 1000) -> DataFrame:
     """Build the dataset as many small files per day, then compact to ~128 MiB files."""
     raw = read_table(spark, data_dir, "ticks_raw")
     base = work_dir(spark, "compact")

@@ -317,6 +317,17 @@ def path_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size(segs).cast("int").alias("depth"))
 
 
+def heartbeat_receive_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per datanode: beats received, exact median and p99 of receive minus send
+    time in seconds, and the largest lag; tells network delay from silence."""
+    from lakeshore.operators.quantiles import exact_quantiles
+    beats = read_table(spark, data_dir, "dn_heartbeats").select(
+        "host_id", seconds_between(F.col("recv_ts"), F.col("beat_ts")).alias("lag_s"))
+    q = exact_quantiles(beats, ["host_id"], "lag_s", {"p50_lag_s": 0.5, "p99_lag_s": 0.99})
+    mx = beats.groupBy("host_id").agg(F.max("lag_s").alias("max_lag_s"))
+    return q.join(mx, "host_id").select("host_id", F.col("n").alias("beats"), "p50_lag_s", "p99_lag_s", "max_lag_s")
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Independent DuckDB statements of the same results, used by the tests as oracles.
 
@@ -457,3 +468,11 @@ SELECT path, 'listing' AS source FROM fs_files
 UNION SELECT src_file, 'landing' FROM ticks_raw
 UNION SELECT log_path, 'eventlog' FROM spark_log_lines
 """
+
+HEARTBEAT_RECEIVE_LAG_SQL = """
+SELECT host_id, count(*) AS beats,
+       quantile_cont((epoch_us(recv_ts) - epoch_us(beat_ts)) / 1e6, 0.5) AS p50_lag_s,
+       quantile_cont((epoch_us(recv_ts) - epoch_us(beat_ts)) / 1e6, 0.99) AS p99_lag_s,
+       max((epoch_us(recv_ts) - epoch_us(beat_ts)) / 1e6) AS max_lag_s
+FROM dn_heartbeats GROUP BY host_id
+"""

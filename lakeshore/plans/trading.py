@@ -547,3 +547,10 @@ SELECT trade_date, count(*) AS ticks, CAST(sum(qty) AS DECIMAL(38,8)) AS volume,
 FROM clean WHERE symbol = 'QRT-USD' AND trade_date BETWEEN DATE '2026-03-02' AND DATE '2026-03-08'
 GROUP BY trade_date
 """
+
+LARGEST_TRADES_NEXT_SQL = _CLEAN + f"""
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY {_NOTIONAL} DESC, venue, tick_id) AS INTEGER) AS pos,
+           venue, tick_id, symbol, trade_ts, {_NOTIONAL} AS notional
+    FROM clean) WHERE pos BETWEEN 101 AND 200
+"""
