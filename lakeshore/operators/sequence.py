@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 300
 DEFAULT_BLOCK_ROWS = 200_000
 
 
@@ -98,5 +98,3 @@ def time_context_buckets(df: DataFrame, key_cols: Sequence[str], time_col: str,
               .withColumn("_tb", F.col("_e._tb")).withColumn("_own", F.col("_e._own")).drop("_e"))
 
 
-def lag_lead_columns(window: Window, cols: Mapping[str, Column]) -> list[Column]:
-    return [expr.over(window).alias(name) for name, expr in cols.items()]
