@@ -36,8 +36,11 @@ def sequence_rows(df: DataFrame, key_cols: Sequence[str], time_col: str,
     running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
     for name, col in sums.items():
         b = b.withColumn(f"_run_{name}", F.sum(col).over(running))
-    summary = b.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_cnt"),
-                                          *[F.sum(col).alias(f"_tot_{name}") for name, col in sums.items()])
+    # Bucket totals are read off the numbered rows (last row number, last running
+    # sum), so the summary shares the numbered rows' exchange instead of
+    # recomputing the input.
+    summary = b.groupBy(*keys, "_tb").agg(F.max("_rn").alias("_cnt"),
+                                          *[F.max_by(f"_run_{name}", "_rn").alias(f"_tot_{name}") for name in sums])
     before = Window.partitionBy(*keys).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, "_tb",
                              F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),

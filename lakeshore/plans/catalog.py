@@ -204,3 +204,9 @@ SELECT w.wallet_id, c.change_seq, c.batch_id, c.op, w.balance AS old_balance, c.
        w.status AS old_status, c.status AS new_status
 FROM wallets w JOIN wallet_changes c ON w.wallet_id = c.wallet_id
 """
+
+TABLE_RESTORE_SQL = """
+SELECT 'wallets' AS table_name, 'restored' AS status, count(*) AS restored_rows, true AS matches FROM wallets
+UNION ALL SELECT 'wallet_changes', 'restored', count(*), true FROM wallet_changes
+UNION ALL SELECT 'sched_queues', 'restored', count(*), true FROM sched_queues
+"""

@@ -476,3 +476,14 @@ SELECT host_id, count(*) AS beats,
        max((epoch_us(recv_ts) - epoch_us(beat_ts)) / 1e6) AS max_lag_s
 FROM dn_heartbeats GROUP BY host_id
 """
+
+_TABLE_RE = r"^(/.*?)((?:/[^/]*=[^/]*)*)/[^/]*$"
+
+WAREHOUSE_INVENTORY_SQL = f"""
+WITH f AS (SELECT regexp_extract(path, '{_TABLE_RE}', 1) AS table_path,
+                  ltrim(regexp_extract(path, '{_TABLE_RE}', 2), '/') AS partition_path, length
+           FROM fs_files WHERE path LIKE '/user/hive/warehouse/%' OR path LIKE '/datasets_processed/%')
+SELECT table_path, partition_path, count(*) AS files, sum(length) AS bytes FROM f GROUP BY ALL
+UNION ALL
+SELECT table_path, NULL, count(*), sum(length) FROM f GROUP BY table_path
+"""

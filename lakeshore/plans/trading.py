@@ -554,3 +554,5 @@ SELECT * FROM (
            venue, tick_id, symbol, trade_ts, {_NOTIONAL} AS notional
     FROM clean) WHERE pos BETWEEN 101 AND 200
 """
+
+TICKS_SORTED_BY_SYMBOL_SQL = _CLEAN + "SELECT * FROM clean"

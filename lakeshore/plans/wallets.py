@@ -453,3 +453,73 @@ SELECT * FROM history WHERE _version >= (SELECT k FROM k)
 UNION ALL SELECT * FROM base
 """
 
+
+_STATE_AT = """
+state_{n} AS (
+    SELECT wallet_id, account_id, asset, balance, status, updated_ts FROM (
+        SELECT *, row_number() OVER (PARTITION BY wallet_id ORDER BY _version DESC) AS rn
+        FROM history WHERE _version <= {v}) WHERE rn = 1 AND _op <> 'D'
+)
+"""
+
+_DIFF = """
+SELECT coalesce(a.wallet_id, b.wallet_id) AS wallet_id,
+       CASE WHEN a.wallet_id IS NULL THEN 'insert' WHEN b.wallet_id IS NULL THEN 'delete' END AS kind,
+       a.account_id AS a_account_id, a.asset AS a_asset, a.balance AS a_balance, a.status AS a_status,
+       a.updated_ts AS a_updated_ts, b.account_id AS b_account_id, b.asset AS b_asset, b.balance AS b_balance,
+       b.status AS b_status, b.updated_ts AS b_updated_ts
+FROM {a} a FULL JOIN {b} b ON a.wallet_id = b.wallet_id
+WHERE a.wallet_id IS NULL OR b.wallet_id IS NULL
+   OR a.account_id IS DISTINCT FROM b.account_id OR a.asset IS DISTINCT FROM b.asset
+   OR a.balance IS DISTINCT FROM b.balance OR a.status IS DISTINCT FROM b.status
+   OR a.updated_ts IS DISTINCT FROM b.updated_ts
+"""
+
+WALLET_VERSION_CHANGES_SQL = (_HISTORY_SQL + ", "
+    + _STATE_AT.format(n="a", v="(SELECT max(batch_id) // 4 FROM wallet_changes)") + ", "
+    + _STATE_AT.format(n="b", v="(SELECT max(batch_id) // 2 FROM wallet_changes)")
+    + ", d AS (" + _DIFF.format(a="state_a", b="state_b") + """)
+SELECT wallet_id, 'insert' AS change_type, b_account_id AS account_id, b_asset AS asset, b_balance AS balance,
+       b_status AS status, b_updated_ts AS updated_ts FROM d WHERE kind = 'insert'
+UNION ALL
+SELECT wallet_id, 'delete', a_account_id, a_asset, a_balance, a_status, a_updated_ts FROM d WHERE kind = 'delete'
+UNION ALL
+SELECT wallet_id, 'update_preimage', a_account_id, a_asset, a_balance, a_status, a_updated_ts FROM d WHERE kind IS NULL
+UNION ALL
+SELECT wallet_id, 'update_postimage', b_account_id, b_asset, b_balance, b_status, b_updated_ts FROM d WHERE kind IS NULL
+""")
+
+WALLET_ROLLBACK_SQL = (_HISTORY_SQL + ", last AS (SELECT max(_version) AS l FROM history), "
+    + _STATE_AT.format(n="cur", v="(SELECT l FROM last)") + ", "
+    + _STATE_AT.format(n="tgt", v="(SELECT l // 2 FROM last)")
+    + ", d AS (" + _DIFF.format(a="state_cur", b="state_tgt") + """)
+SELECT wallet_id,
+       CASE WHEN kind = 'delete' THEN NULL ELSE b_account_id END AS account_id,
+       CASE WHEN kind = 'delete' THEN NULL ELSE b_asset END AS asset,
+       CASE WHEN kind = 'delete' THEN NULL ELSE b_balance END AS balance,
+       CASE WHEN kind = 'delete' THEN NULL ELSE b_status END AS status,
+       CASE WHEN kind = 'delete' THEN NULL ELSE b_updated_ts END AS updated_ts,
+       (SELECT l FROM last) + 1 AS _version,
+       CASE WHEN kind = 'insert' THEN 'I' WHEN kind = 'delete' THEN 'D' ELSE 'U' END AS _op
+FROM d
+""")
+
+_PROFILE = """
+SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS nulls,
+       count(DISTINCT {c}) AS distinct_values, {fmt_min} AS min_value, {fmt_max} AS max_value
+FROM wallet_changes
+"""
+
+
+def _profile(col: str, kind: str = "plain") -> str:
+    if kind == "ts":
+        lo = f"strftime(timezone('UTC', min({col})), '%Y-%m-%d %H:%M:%S.%f')"
+        hi = f"strftime(timezone('UTC', max({col})), '%Y-%m-%d %H:%M:%S.%f')"
+    else:
+        lo, hi = f"CAST(min({col}) AS VARCHAR)", f"CAST(max({col}) AS VARCHAR)"
+    return _PROFILE.format(c=col, fmt_min=lo, fmt_max=hi)
+
+
+CHANGE_FEED_COLUMN_STATS_SQL = "\nUNION ALL\n".join(
+    [_profile(c) for c in ("change_seq", "batch_id", "wallet_id", "op", "account_id", "asset", "balance", "status")]
+    + [_profile("change_ts", "ts")])
