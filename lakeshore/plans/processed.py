@@ -84,7 +84,8 @@ def processed_compact(spark: SparkSession, data_dir: str, small_file_rows: int =
     """Build the dataset as many small files per day, then compact to ~128 MiB files."""
     raw = read_table(spark, data_dir, "ticks_raw")
     base = work_dir(spark, "compact")
-    write_partitioned(clean_ticks(raw), f"{base}/small", ["trade_date"], max_records_per_file=small_file_rows)
+    write_partitioned(clean_ticks(raw), f"{base}/small", ["trade_date"], max_records_per_file=small_file_rows,
+                      rebalance=False)
     compact(spark, f"{base}/small", f"{base}/compacted", "trade_date")
     return read_partitioned(spark, f"{base}/compacted").select(*DATASET_COLUMNS)
 

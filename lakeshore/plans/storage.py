@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.paths import extension, file_name, in_prefix, parent_dir, partition_map, path_segments
 from lakeshore.functions.timeutil import seconds_between, utc_floor
 from lakeshore.operators.joins import interval_join
-from lakeshore.operators.topk import top_k_per_group
+from lakeshore.session import unique_name
 from lakeshore.sources.tables import read_table
 
 # A datanode is dead after this many seconds without a heartbeat (2 x 5 min
@@ -258,19 +258,31 @@ def heartbeat_minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                 .withColumn("short", F.col("beats") < 15))
 
 
+LATEST_BEATS_QUERY = """
+SELECT d.host_id, d.hostname, b.beat_ts
+FROM {hosts} d,
+     LATERAL (SELECT DISTINCT h.beat_ts FROM {beats} h WHERE h.host_id = d.host_id
+              ORDER BY h.beat_ts DESC LIMIT {k}) b
+"""
+
+
 def latest_beats_per_host(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """The k latest distinct beats per host, and the gap to each one's next older beat.
+    """The k latest distinct beats per host, via a correlated per-host subquery.
 
-    Takes the k+1 latest per host (two-stage top-k), so the gap of the k-th is known.
+    Spark decorrelates the LATERAL ... LIMIT into a per-host window with a
+    map-side group limit, so only k+1 beats per host and task cross the shuffle.
+    The (k+1)-th beat is fetched so the k-th has its gap to the next older one.
     """
-    beats = read_table(spark, data_dir, "dn_heartbeats").select("host_id", "beat_ts").distinct()
-    top = top_k_per_group(beats, ["host_id"], [F.col("beat_ts").desc()], k + 1, salt_cols=["beat_ts"])
-    w = Window.partitionBy("host_id").orderBy("pos")
-    top = top.withColumn("_older", F.lead("beat_ts").over(w))
-    names = F.broadcast(hosts(spark, data_dir).select("host_id", "hostname"))
-    return (top.filter(F.col("pos") <= k).join(names, "host_id")
-               .select("host_id", F.col("pos").cast("int"), "hostname", "beat_ts",
-                       seconds_between(F.col("beat_ts"), F.col("_older")).alias("gap_s")))
+    hv, bv = unique_name("hosts"), unique_name("beats")
+    hosts(spark, data_dir).createOrReplaceTempView(hv)
+    read_table(spark, data_dir, "dn_heartbeats").createOrReplaceTempView(bv)
+    top = spark.sql(LATEST_BEATS_QUERY.format(hosts=hv, beats=bv, k=k + 1))
+    w = Window.partitionBy("host_id").orderBy(F.col("beat_ts").desc())
+    ranked = top.select("host_id", "hostname", "beat_ts", F.row_number().over(w).alias("pos"),
+                        F.lead("beat_ts").over(w).alias("_older"))
+    return (ranked.filter(F.col("pos") <= k)
+                  .select("host_id", F.col("pos").cast("int"), "hostname", "beat_ts",
+                          seconds_between(F.col("beat_ts"), F.col("_older")).alias("gap_s")))
 
 
 def containers_with_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

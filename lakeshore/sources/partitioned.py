@@ -15,18 +15,23 @@ from lakeshore.session import exists as _exists
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       mode: str = "overwrite", fmt: str = "parquet",
                       dynamic: bool = True, max_records_per_file: int | None = None,
-                      files_per_partition: int | None = None) -> None:
+                      files_per_partition: int | None = None, rebalance: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_by``.
 
     With ``dynamic`` overwrite only the partitions present in ``df`` are replaced;
-    every other partition directory is left untouched.  By default each task writes
-    its own rows (no extra shuffle).  ``files_per_partition`` shuffles on the
-    partition columns plus a hash spread of the row, so every partition is written
-    by that many tasks: a large partition is never funnelled through one task.
+    every other partition directory is left untouched.  By default rows are
+    rebalanced on the partition columns before writing.  ``files_per_partition``
+    instead shuffles on the partition columns plus a hash spread of the row, so
+    every partition is written by exactly that many tasks.
     """
     if partition_by and files_per_partition:
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         df = df.repartition(*[F.col(c) for c in partition_by], spread)
+    elif partition_by and rebalance:
+        # AQE groups rows by partition value and splits a large partition value into
+        # tasks of the advisory size, so files are few and large and no value is
+        # funnelled through one task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     # Dynamic overwrite only matters when partitions already exist; a first write
     # skips its extra staging and renames.
