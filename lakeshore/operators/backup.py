@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.session import exists
+from lakeshore.session import exists, work_dir
 
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = T.StructType([
@@ -92,7 +92,8 @@ def restore(spark: SparkSession, src: str, database: str) -> DataFrame:
     if not exists(spark, f"{src}/{MANIFEST}"):
         return spark.createDataFrame([], out_schema)
     manifest = read_manifest(spark, src).collect()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{work_dir(spark, database + '.db')}'")
     rows = []
     for m in manifest:
         name = f"`{database}`.`{m['table_name']}`"
