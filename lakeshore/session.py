@@ -8,7 +8,6 @@ nothing is ever overwritten or removed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -100,18 +99,6 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return out
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically rename a directory (single-writer publish step)."""
-    jvm = spark.sparkContext._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (manifests, markers) through the Hadoop FileSystem API."""
     jvm = spark.sparkContext._jvm
@@ -124,23 +111,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 

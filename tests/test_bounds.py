@@ -102,3 +102,12 @@ def test_script_transform_pipes_every_row(spark, data):
     out = catalog.hive_udf_transform(spark, data)
     assert out.count() == read_table(spark, data, "ticks_raw").count()
     assert out.filter(F.col("symbol_upper") != F.upper(F.col("symbol_upper"))).count() == 0
+
+
+def test_venue_pivot_round_trips_to_long_form(spark, data):
+    wide = trading.venue_volume_pivot(spark, data)
+    long = trading.venue_volume_long(wide)
+    want = (load_clean_ticks(spark, data).groupBy("symbol", "venue")
+            .agg(F.sum("qty").cast("decimal(38,8)").alias("volume")))
+    assert sorted(tuple(r) for r in long.select("symbol", "venue", "volume").collect()) == \
+        sorted(tuple(r) for r in want.select("symbol", "venue", "volume").collect())
