@@ -99,12 +99,12 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return out
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Write a small text file (manifests, markers) through the Hadoop FileSystem API."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(jpath, False)
+    out = fs.create(jpath, overwrite)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
