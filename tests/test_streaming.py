@@ -129,3 +129,20 @@ def test_eventlog_stream_equals_batch_parse(spark):
     assert [(r["log_path"], r["bad_lines"]) for r in bad] == [(path, 1)]
     metrics = {r["task_id"]: r["run_ms"] for r in got.collect()}
     assert metrics == {1: 900, 2: None}
+
+
+def test_keyed_table_deltas_snapshots_and_replays(spark):
+    from pyspark.sql import types as T
+
+    from lakeshore.streaming.sinks import KeyedTable
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table = KeyedTable(spark, work_dir(spark, "keyed"), ["k"], schema, compact_every=2)
+    table.initialize(spark.createDataFrame([(1, "a"), (2, "b")], schema))
+    table.upsert(spark.createDataFrame([(2, "B"), (3, "c")], schema), 0)
+    table.upsert(spark.createDataFrame([(4, "d")], schema), 1,
+                 deletes=spark.createDataFrame([(1,)], "k long"))
+    table.upsert(spark.createDataFrame([(4, "replayed")], schema), 1)  # already applied: skipped
+    table.upsert(spark.createDataFrame([(3, "C")], schema), 2)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(2, "B"), (3, "C"), (4, "d")]
+    table.compact()
+    assert sorted(tuple(r) for r in table.read().collect()) == [(2, "B"), (3, "C"), (4, "d")]
