@@ -83,14 +83,18 @@ INSERT OVERWRITE TABLE {db}.ticks_rejected SELECT tick_id, ingest_ts, src_file,
 
 
 def catalog_multi_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One multi-insert statement splits raw ticks into a clean and a rejected table."""
+    """One multi-insert statement splits raw ticks into a clean and a rejected table;
+    overwriting runs replace both tables."""
     ensure_database(spark)
     for t in ("ticks_ok", "ticks_rejected"):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {DATABASE}.{t} "
                   "(tick_id bigint, ingest_ts timestamp, src_file string, line_no bigint) USING parquet")
     src = unique_name("ticks_flagged")
+    # Spark plans each INSERT branch with its own scan of the source; the small
+    # flagged projection is checkpointed first, so the raw table is read once.
     (read_table(spark, data_dir, "ticks_raw")
         .select("tick_id", "ingest_ts", "src_file", "line_no", tk.raw_reject_reason().alias("reason"))
+        .checkpoint(eager=True)
         .createOrReplaceTempView(src))
     spark.sql(MULTI_INSERT.format(src=src, db=DATABASE))
     spark.catalog.dropTempView(src)

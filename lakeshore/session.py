@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of shuffle partitions after AQE coalescing and of rebalanced
+    # write tasks (about one 128 MiB file each).
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,6 +40,13 @@ def build_session(master: str | None = None, app_name: str = "lakeshore",
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20) -> int:
+    """Initial shuffle partition count for an input size: about one partition per
+    ``partition_bytes`` of input, so no reducer spills on the first shuffle; AQE
+    coalesces the partitions later stages do not need."""
+    return max(8, -(-input_bytes // partition_bytes))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint directory, setting a local one only in local mode.
 
