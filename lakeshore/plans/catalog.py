@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.functions import ticks as tk
 from lakeshore.operators.backup import backup, restore, table_checksum
@@ -158,11 +159,18 @@ def hive_format_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         src_n, src_sum = table_checksum(wallets)
         view = unique_name("wallets_src")
         wallets.createOrReplaceTempView(view)
+        ts_cols = [f.name for f in wallets.schema.fields if isinstance(f.dataType, T.TimestampType)]
         for fmt in HIVE_FORMATS:
             name = f"{DATABASE}.wallets_{fmt.lower()}"
+            # Hive's Avro format keeps timestamps to the millisecond only, so Avro
+            # tables store them as epoch microseconds and decode them on read.
+            micros = fmt == "AVRO"
+            cols = ", ".join(f"unix_micros(`{c}`) AS `{c}`" if micros and c in ts_cols else f"`{c}`"
+                             for c in wallets.columns)
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.sql(f"CREATE TABLE {name} STORED AS {fmt} AS SELECT * FROM {view}")
-            back = spark.table(name).select(*wallets.columns)
+            spark.sql(f"CREATE TABLE {name} STORED AS {fmt} AS SELECT {cols} FROM {view}")
+            back = spark.table(name).select(*[F.timestamp_micros(c).alias(c) if micros and c in ts_cols else c
+                                              for c in wallets.columns])
             n, checksum = table_checksum(back)
             rows.append((fmt.lower(), name, "stored", n, n == src_n and checksum == src_sum))
     else:
@@ -182,7 +190,7 @@ def hive_udf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     piped = spark.sql(f"SELECT TRANSFORM (venue, tick_id, symbol) USING \"{TRANSFORM_PROGRAM}\" "
                       f"AS (venue string, tick_id bigint, symbol_upper string) FROM {view}")
     if hive_enabled(spark):
-        spark.sql("CREATE TEMPORARY FUNCTION IF NOT EXISTS hive_hex AS 'org.apache.hadoop.hive.ql.udf.UDFHex'")
+        spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION hive_hex AS 'org.apache.hadoop.hive.ql.udf.UDFHex'")
         piped = piped.withColumn("tick_hex", F.expr("hive_hex(tick_id)"))
     else:
         piped = piped.withColumn("tick_hex", F.hex("tick_id"))
