@@ -18,7 +18,7 @@ from lakeshore.operators.backup import backup, restore, table_checksum
 from lakeshore.plans.ingest import CLEAN_TICKS_CTE as _CLEAN
 from lakeshore.plans.ingest import REJECT_REASON_SQL as _REASON
 from lakeshore.plans.processed import build_processed
-from lakeshore.session import unique_name, work_dir
+from lakeshore.session import materialize, unique_name, work_dir
 from lakeshore.sources.tables import read_table
 
 DATABASE = "lake"
@@ -92,10 +92,11 @@ def catalog_multi_insert(spark: SparkSession, data_dir: str) -> DataFrame:
                   "(tick_id bigint, ingest_ts timestamp, src_file string, line_no bigint) USING parquet")
     src = unique_name("ticks_flagged")
     # Spark plans each INSERT branch with its own scan of the source; the small
-    # flagged projection is checkpointed first, so the raw table is read once.
+    # flagged projection is written once to the work folder, so the raw table is
+    # read once.
     (read_table(spark, data_dir, "ticks_raw")
         .select("tick_id", "ingest_ts", "src_file", "line_no", tk.raw_reject_reason().alias("reason"))
-        .checkpoint(eager=True)
+        .transform(lambda df: materialize(df, "ticks_flagged"))
         .createOrReplaceTempView(src))
     spark.sql(MULTI_INSERT.format(src=src, db=DATABASE))
     spark.catalog.dropTempView(src)

@@ -336,8 +336,7 @@ def heartbeat_receive_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     beats = read_table(spark, data_dir, "dn_heartbeats").select(
         "host_id", seconds_between(F.col("recv_ts"), F.col("beat_ts")).alias("lag_s"))
     q = exact_quantiles(beats, ["host_id"], "lag_s", {"p50_lag_s": 0.5, "p99_lag_s": 0.99})
-    mx = beats.groupBy("host_id").agg(F.max("lag_s").alias("max_lag_s"))
-    return q.join(mx, "host_id").select("host_id", F.col("n").alias("beats"), "p50_lag_s", "p99_lag_s", "max_lag_s")
+    return q.select("host_id", F.col("n").alias("beats"), "p50_lag_s", "p99_lag_s", F.col("max").alias("max_lag_s"))
 
 
 # --------------------------------------------------------------------------- reference SQL

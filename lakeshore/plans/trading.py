@@ -128,8 +128,7 @@ def trade_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_clean_ticks(spark, data_dir).select(
         "symbol", tk.exact_product(F.col("price"), F.col("qty")).cast("double").alias("notional"))
     q = exact_quantiles(t, ["symbol"], "notional", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
-    mx = t.groupBy("symbol").agg(F.max("notional").alias("max_notional"))
-    return q.join(mx, "symbol").select("symbol", "n", "p50", "p95", "p99", "max_notional")
+    return q.select("symbol", "n", "p50", "p95", "p99", F.col("max").alias("max_notional"))
 
 
 def weighted_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +146,7 @@ def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (t.groupBy("weekday", "hour_of_day")
                .agg(F.count(F.lit(1)).alias("trades"), F.count_distinct("trade_date").alias("days")))
     med = exact_quantiles(t, ["weekday", "hour_of_day"], "lag_s", {"median_lag_s": 0.5})
-    return (counts.join(med.drop("n"), ["weekday", "hour_of_day"], "left")
+    return (counts.join(med.select("weekday", "hour_of_day", "median_lag_s"), ["weekday", "hour_of_day"], "left")
             .withColumn("per_day", F.col("trades") / F.col("days"))
             .select("weekday", "hour_of_day", "trades", "days", "per_day", "median_lag_s"))
 

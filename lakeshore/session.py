@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -73,6 +73,15 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/lakeshore/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under the shared checkpoint
+    directory and read it back: a lineage cut that survives executor loss and,
+    unlike ``checkpoint()``, computes the plan only once."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path (local mode only)."""
     if path.startswith("file:"):

@@ -232,3 +232,17 @@ def test_constraint_report_counts_null_as_violation(spark):
     rep = {r["rule"]: (r["violations"], r["passes"])
            for r in ch.constraint_report(t, {"n_pos": F.col("n") > 0, "k_set": F.col("k").isNotNull()}).collect()}
     assert rep == {"n_pos": (1, False), "k_set": (0, True)}
+
+
+def test_quantiles_with_fine_refinement(spark, monkeypatch):
+    import lakeshore.operators.quantiles as qmod
+    monkeypatch.setattr(qmod, "REFINE_ABOVE", 0)
+    rnd = random.Random(2)
+    rows = [("g", rnd.uniform(0.99, 1.01)) for _ in range(300)] + [("h", 5.0), ("h", -1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in qmod.exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p99": 0.99}).collect()}
+    for g in ("g", "h"):
+        vals = np.array([v for k, v in rows if k == g])
+        assert got[g]["p50"] == pytest.approx(float(np.quantile(vals, 0.5)), rel=1e-12)
+        assert got[g]["p99"] == pytest.approx(float(np.quantile(vals, 0.99)), rel=1e-12)
+        assert got[g]["max"] == vals.max() and got[g]["min"] == vals.min()
