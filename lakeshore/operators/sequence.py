@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKET_SECONDS = 300
 DEFAULT_BLOCK_ROWS = 200_000
@@ -47,8 +48,15 @@ def sequence_rows(df: DataFrame, key_cols: Sequence[str], time_col: str,
                              *[F.sum(f"_tot_{name}").over(before).alias(f"_off_{name}") for name in sums])
     out = b.join(summary, [*keys, "_tb"])
     out = out.withColumn("_seq", F.col("_off") + F.col("_rn"))
-    for name in sums:
-        out = out.withColumn(name, F.coalesce(F.col(f"_off_{name}"), F.lit(0)) + F.col(f"_run_{name}"))
+    for name, col in sums.items():
+        off, run = F.coalesce(F.col(f"_off_{name}"), F.lit(0)), F.col(f"_run_{name}")
+        dtype = df.schema[col].dataType
+        if isinstance(dtype, T.DecimalType):
+            # decimal(38,s) + decimal(38,s) would drop a fraction digit; both sums
+            # fit decimal(37,s), whose sum is an exact decimal(38,s).
+            narrow = f"decimal(37,{dtype.scale})"
+            off, run = off.cast(narrow), run.cast(narrow)
+        out = out.withColumn(name, off + run)
     drop = ["_tb", "_rn", "_off", *[f"_run_{n}" for n in sums], *[f"_off_{n}" for n in sums]]
     return out.drop(*drop)
 

@@ -217,6 +217,34 @@ def wallet_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes_between(as_of(hist, m // 4), as_of(hist, m // 2))
 
 
+def balance_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per asset, the balance change from ``old`` to ``new`` split into inserted
+    keys, deleted keys and updated keys (an updated key's old balance leaves its
+    old asset and its new balance joins its new asset).  Exact decimal sums."""
+    diff = changes_between(old, new)
+    sign = (F.when(F.col("change_type").isin("insert", "update_postimage"), F.lit(1)).otherwise(F.lit(-1)))
+    part = (F.when(F.col("change_type") == "insert", F.lit("inserted"))
+             .when(F.col("change_type") == "delete", F.lit("deleted")).otherwise(F.lit("updated")))
+    moves = diff.select("asset", part.alias("part"), (F.col("balance") * sign).alias("amount"))
+    dec = "decimal(38,8)"
+
+    # Each part and the net change are separate sums of the signed amounts:
+    # adding wide decimal columns afterwards would cost fraction digits.
+    def total(cond=None):
+        x = F.col("amount") if cond is None else F.when(F.col("part") == cond, F.col("amount"))
+        return F.coalesce(F.sum(x), F.lit(0)).cast(dec)
+
+    return moves.groupBy("asset").agg(total("inserted").alias("inserted"), total("deleted").alias("deleted"),
+                                      total("updated").alias("updated"), total().alias("net_change"))
+
+
+def wallet_balance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance drift per asset between the states at floor(M/4) and floor(M/2)."""
+    hist, _ = history_table(spark, data_dir)
+    m = max_batch(spark, data_dir)
+    return balance_drift(as_of(hist, m // 4), as_of(hist, m // 2))
+
+
 def rollback_rows(history: DataFrame, target_version: int, new_version: int) -> DataFrame:
     """Rows of a new version whose state equals ``target_version``'s."""
     current = as_of(history, new_version - 1)
@@ -523,3 +551,19 @@ def _profile(col: str, kind: str = "plain") -> str:
 CHANGE_FEED_COLUMN_STATS_SQL = "\nUNION ALL\n".join(
     [_profile(c) for c in ("change_seq", "batch_id", "wallet_id", "op", "account_id", "asset", "balance", "status")]
     + [_profile("change_ts", "ts")])
+
+WALLET_BALANCE_DRIFT_SQL = (_HISTORY_SQL + ", "
+    + _STATE_AT.format(n="a", v="(SELECT max(batch_id) // 4 FROM wallet_changes)") + ", "
+    + _STATE_AT.format(n="b", v="(SELECT max(batch_id) // 2 FROM wallet_changes)")
+    + ", d AS (" + _DIFF.format(a="state_a", b="state_b") + """),
+m AS (SELECT b_asset AS asset, 'inserted' AS part, b_balance AS amount FROM d WHERE kind = 'insert'
+      UNION ALL SELECT a_asset, 'deleted', -a_balance FROM d WHERE kind = 'delete'
+      UNION ALL SELECT a_asset, 'updated', -a_balance FROM d WHERE kind IS NULL
+      UNION ALL SELECT b_asset, 'updated', b_balance FROM d WHERE kind IS NULL)
+SELECT asset,
+       CAST(coalesce(sum(amount) FILTER (WHERE part = 'inserted'), 0) AS DECIMAL(38,8)) AS inserted,
+       CAST(coalesce(sum(amount) FILTER (WHERE part = 'deleted'), 0) AS DECIMAL(38,8)) AS deleted,
+       CAST(coalesce(sum(amount) FILTER (WHERE part = 'updated'), 0) AS DECIMAL(38,8)) AS updated,
+       CAST(sum(amount) AS DECIMAL(38,8)) AS net_change
+FROM m GROUP BY asset
+""")
