@@ -21,6 +21,11 @@ DEFAULT_CONF = {
     # Target size of shuffle partitions after AQE coalescing and of rebalanced
     # write tasks (about one 128 MiB file each).
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Stream state (first arrivals, windows, positions) off the JVM heap, with
+    # incremental checkpoints, so large state neither slows GC nor rewrites itself.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
