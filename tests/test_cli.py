@@ -21,3 +21,10 @@ def test_cli_writes_report(spark, data_root):
 def test_cli_rejects_unknown_report():
     with pytest.raises(SystemExit):
         resolve("storage.no_such_report")
+
+
+def test_sql_report_binds_parameters(spark, data_root):
+    from lakeshore.plans import trading
+    data = os.path.join(data_root, "sf0.001")
+    assert trading.symbol_volume_sql(spark, data, symbol="QRT'USD").count() == 0
+    assert trading.symbol_volume_sql(spark, data).count() > 0
