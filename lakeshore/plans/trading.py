@@ -222,9 +222,9 @@ def largest_trades(spark: SparkSession, data_dir: str, n: int = 100, skip: int =
     top = t.orderBy(*order).limit(skip + n)
     if skip:
         top = top.offset(skip)
-    return top.select(F.lit(skip).cast("int") + F.row_number().over(Window.orderBy(*order)).cast("int"),
-                      "venue", "tick_id", "symbol", "trade_ts", "notional").toDF(
-        "pos", "venue", "tick_id", "symbol", "trade_ts", "notional")
+    # At most n rows remain, so numbering them in one window partition is cheap.
+    pos = (F.lit(skip) + F.row_number().over(Window.orderBy(*order))).cast("int")
+    return top.select(pos.alias("pos"), "venue", "tick_id", "symbol", "trade_ts", "notional")
 
 
 def largest_trades_next(spark: SparkSession, data_dir: str) -> DataFrame:
