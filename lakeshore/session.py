@@ -8,6 +8,8 @@ nothing is ever overwritten or removed.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -45,6 +47,17 @@ def build_session(master: str | None = None, app_name: str = "lakeshore",
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application, unless they find it
+    on the PYTHONPATH anyway.  Jobs with Python functions need it there."""
+    context, parent = spark.sparkContext, os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    on_path = any(p and os.path.abspath(p) == parent for p in os.environ.get("PYTHONPATH", "").split(os.pathsep))
+    if on_path or any(f.endswith("/lakeshore.zip") for f in context.listFiles):
+        return
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="lakeshore-code-"), "lakeshore"), "zip", parent, "lakeshore")
+    context.addPyFile(archive)
+
+
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20) -> int:
     """Initial shuffle partition count for an input size: about one partition per
     ``partition_bytes`` of input, so no reducer spills on the first shuffle; AQE
