@@ -185,7 +185,7 @@ def bpe_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
                 rows.append((len(ids), hashlib.sha256(",".join(map(bpe.names.__getitem__, ids)).encode()).hexdigest(),
                              hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", batch["doc_id"].array)
+            out.insert(0, "doc_id", batch["doc_id"].tolist())
             yield out
 
     # Ids travel as text: pandas would turn longs with nulls into floats.
@@ -201,7 +201,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = automaton(shared.value)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].array,
+            yield pd.DataFrame({"doc_id": batch["doc_id"].tolist(),
                                 "ids": [np.array(bpe.encode(t or ""), np.int32) for t in batch["text"]]})
 
     return docs.selectExpr("cast(doc_id as string) doc_id", "text") \

@@ -41,53 +41,58 @@ def _packed(hashed: Column, at: Column) -> Column:
     return hashed.bitwiseAND(F.lit(~_AT)).bitwiseOR(at)
 
 
-def _numbered(kmers: Column) -> Column:
-    """From sorted (k-mer, position) numbers to those of (k-mer, occurrence, position)."""
-    def differs(i: Column) -> Column:
-        return (i == 0) | (F.shiftright(F.get(kmers, i), _AT_BITS) != F.shiftright(F.get(kmers, i - 1), _AT_BITS))
+def _same_top(x: Column, y: Column, low_bits: int) -> Column:
+    """Whether two numbers agree above their low bits."""
+    return F.shiftrightunsigned(x.bitwiseXOR(y), low_bits) == 0
+
 
-    starts = F.filter(F.sequence(F.lit(0), F.size(kmers) - 1), differs)
+def _numbered(kmers: Column) -> Column:
+    """Sorted (k-mer, position) numbers with the hash of every repeated k-mer replaced by
+    one of its k-mer and occurrence.  First occurrences keep theirs, so most texts, which
+    repeat no k-mer, stay as they are."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(kmers) - 1),
+                      lambda i: (i == 0) | ~_same_top(F.get(kmers, i), F.get(kmers, i - 1), _AT_BITS))
 
     def occurrences(start: Column, end: Column) -> Column:
-        own = F.shiftright(F.get(kmers, start), _AT_BITS)
-        return F.transform(F.sequence(start, end - 1), lambda i: _packed(
-            F.xxhash64(own, i - start), F.get(kmers, i).bitwiseAND(F.lit(_AT))))
+        own = F.get(kmers, start)
+        return F.when(end == start + 1, F.array(own)).otherwise(F.transform(
+            F.slice(kmers, start + 1, end - start), lambda x, i: F.when(i == 0, x).otherwise(
+                _packed(F.xxhash64(F.shiftright(own, _AT_BITS), i), x.bitwiseAND(F.lit(_AT))))))
 
-    return _let(starts, lambda s: F.flatten(F.zip_with(
-        s, F.concat(F.slice(s, 2, F.size(s)), F.array(F.size(kmers))), occurrences)))
+    return _let(starts, lambda s: F.when(F.size(s) == F.size(kmers), kmers).otherwise(F.sort_array(F.flatten(F.zip_with(
+        s, F.concat(F.slice(s, 2, F.size(s)), F.array(F.size(kmers))), occurrences)))))
 
 
 def _pair(low: Column, block: Column) -> Column:
     """Four hex digits for the two minimal k-mers of one permutation, in text order."""
     turn = F.shiftleft(block.cast("long"), 64 - BLOCK_BITS).bitwiseXOR(F.lit(_SIGN))
 
-    def digits(turned: Column) -> Column:
-        one = F.array_min(turned)
-        two = F.coalesce(F.array_min(F.filter(turned, lambda x: x > one)), one)
+    def digits(one: Column, two: Column) -> Column:
         first = one.bitwiseAND(F.lit(_AT)) <= two.bitwiseAND(F.lit(_AT))
         part = [F.shiftright(x.bitwiseXOR(turn), _AT_BITS) for x in (one, two)]
         pair = F.when(first, F.xxhash64(*part)).otherwise(F.xxhash64(*part[::-1]))
         return F.lpad(F.lower(F.hex(pair.bitwiseAND(F.lit(0xFFFF)))), 4, "0")
 
-    return _let(F.transform(low, lambda x: x.bitwiseXOR(turn)), digits)
+    def least_two(turned: Column) -> Column:
+        return _let(F.array_min(turned), lambda one: _let(
+            F.coalesce(F.array_min(F.filter(turned, lambda x: x > one)), one), lambda two: digits(one, two)))
+
+    return _let(F.transform(low, lambda x: x.bitwiseXOR(turn)), least_two)
 
 
 def order_minhash(text: Column, k: int = 5) -> Column:
     """The fingerprint of a text: four hex digits for each of ``TUPLES`` pairs."""
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), lambda w: F.xxhash64(w))
+    words = F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+")
 
     def kmers(w: Column) -> Column:
         at = F.sequence(F.lit(0), F.greatest(F.size(w) - k, F.lit(0)))
         return F.sort_array(F.transform(at, lambda i: _packed(
-            F.xxhash64(*[F.get(w, i + j) for j in range(k)]), F.least(i, F.lit(_AT)).cast("long"))))
-
-    def block(x: Column) -> Column:
-        return F.shiftrightunsigned(x, 64 - BLOCK_BITS)
+            F.xxhash64(F.slice(w, i + 1, k)), F.least(i, F.lit(_AT)).cast("long"))))
 
     def smallest(x: Column) -> Column:
-        return F.filter(x, lambda v, i: (i < 2) | (block(F.get(x, i - 2)) != block(v)))
+        return F.filter(x, lambda v, i: (i < 2) | ~_same_top(F.get(x, i - 2), v, 64 - BLOCK_BITS))
 
-    low = _let(_let(words, kmers), lambda s: _let(F.sort_array(_numbered(s)), smallest))
+    low = _let(_let(words, kmers), lambda s: _let(_numbered(s), smallest))
     return _let(low, lambda l: F.array_join(F.transform(
         F.sequence(F.lit(0), F.lit(TUPLES - 1)), lambda j: _pair(l, j)), ""))
 

@@ -273,12 +273,12 @@ def host_templates(pages: DataFrame) -> DataFrame:
         yield pd.DataFrame({"host": list(own), "template": [json.dumps(t) for t in own.values()]})
 
     def combine(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": group["host"][:1], "template": [joined(map(json.loads, sorted(group["template"])))]})
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [joined(map(json.loads, sorted(group["template"])))]})
 
     def describe(group: pd.DataFrame) -> pd.DataFrame:
         template = json.loads(joined(map(json.loads, sorted(group["template"]))))
         path = place(template)
-        return pd.DataFrame({"host": group["host"][:1], "path": [json.dumps(path)], "constants": [json.dumps(constants(template, path))]})
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "path": [json.dumps(path)], "constants": [json.dumps(constants(template, path))]})
 
     parts = pages.where("html is not null").mapInPandas(build, kind)
     some = parts.groupBy("host", F.pmod(F.xxhash64("template"), F.lit(64)).alias("part")).applyInPandas(combine, kind)
@@ -299,7 +299,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 if name not in known:
                     known[name] = (json.loads(path or "[]"), frozenset(map(tuple, json.loads(same or "[]"))))
                 texts.append(main_text(html, *known[name]) if html else "")
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
+            yield pd.DataFrame({"page_id": batch["page_id"].tolist(), "url": batch["url"].tolist(), "text": texts, "n_chars": list(map(len, texts))})
 
     return named.join(templates, "host", "left").select("page_id", "url", "html", "host", "path", "constants") \
         .mapInPandas(extract, "page_id string, url string, text string, n_chars long") \
