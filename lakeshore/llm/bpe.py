@@ -178,7 +178,7 @@ def bpe_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = automaton(shared.value)
-        for batch in batches:
+        for batch in filter(len, batches):
             rows = []
             for text in batch["text"]:
                 ids = bpe.encode(text or "")
@@ -200,7 +200,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = automaton(shared.value)
-        for batch in batches:
+        for batch in filter(len, batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"].tolist(),
                                 "ids": [np.array(bpe.encode(t or ""), np.int32) for t in batch["text"]]})
 

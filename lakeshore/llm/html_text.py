@@ -270,7 +270,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch["host"], batch["html"]):
                 page = slots(parse(html))
                 own[host] = merge(own[host], page) if host in own else page
-        yield pd.DataFrame({"host": list(own), "template": [json.dumps(t) for t in own.values()]})
+        if own:  # a task without pages returns nothing
+            yield pd.DataFrame({"host": list(own), "template": [json.dumps(t) for t in own.values()]})
 
     def combine(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [joined(map(json.loads, sorted(group["template"])))]})
@@ -293,7 +294,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, tuple[list[str], frozenset[tuple[str, int]]]] = {}
-        for batch in batches:
+        for batch in filter(len, batches):
             texts = []
             for name, html, path, same in zip(batch["host"], batch["html"], batch["path"], batch["constants"]):
                 if name not in known:
