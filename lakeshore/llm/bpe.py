@@ -71,7 +71,7 @@ class BpeAutomaton:
             u, v = merge if isinstance(merge, list) else merge.split(" ")
             self._gadget(k, ids[u], ids[v], ids[u + v])
         self.longest = max(map(len, self.starts))
-        self.memo = UnitMemo(self._plain)
+        self.memo = UnitMemo(self._plain, 300_000)
 
     def _gadget(self, k: int, u: int, v: int, w: int) -> None:
         if self.made[w] >= 0:
@@ -135,7 +135,7 @@ class BpeAutomaton:
         out: list[int] = []
         for piece in PIECES.findall(text):
             out += self.encode_piece(piece.encode())
-        if len(self.arcs) > 2_000_000:
+        if len(self.arcs) > 300_000:
             self.arcs.clear()
         return np.array(out, "<u4").tobytes()
 
@@ -201,8 +201,10 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = automaton(shared.value)
         for batch in filter(len, batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"].tolist(),
-                                "ids": [np.array(bpe.encode(t or ""), np.int32) for t in batch["text"]]})
+            for start in range(0, len(batch), 500):  # ids take more room than texts
+                part = batch[start:start + 500]
+                yield pd.DataFrame({"doc_id": part["doc_id"].tolist(),
+                                    "ids": [np.array(bpe.encode(t or ""), np.int32) for t in part["text"]]})
 
     return docs.selectExpr("cast(doc_id as string) doc_id", "text") \
         .mapInPandas(encode, "doc_id string, ids array<int>").selectExpr("cast(doc_id as long) doc_id", "ids")

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,13 +48,18 @@ def _grams(word: str) -> list[str]:
     return [marked[i:i + 4] for i in range(max(1, len(marked) - 3))]
 
 
-def log_odds(toxic: list[set[str]], clean: list[set[str]]) -> dict[str, float]:
-    """For each item of at least three texts, the log of how much likelier it is in a toxic one."""
-    ones, zeros = (Counter(x for items in texts for x in items) for texts in (toxic, clean))
-    odds = {}
+def log_odds(texts: Iterable[tuple[set[str], int]]) -> dict[str, float]:
+    """For each item of at least three texts, the log of how much likelier it is in a toxic one.
+
+    ``texts`` has the items and the label of each text."""
+    counts, sizes, odds = (Counter(), Counter()), [0, 0], {}
+    for items, label in texts:
+        counts[label].update(items)
+        sizes[label] += 1
+    zeros, ones = counts
     for item in ones.keys() | zeros.keys():
         if ones[item] + zeros[item] >= 3:
-            odds[item] = float(np.log((ones[item] + 0.5) / (len(toxic) + 1)) - np.log((zeros[item] + 0.5) / (len(clean) + 1)))
+            odds[item] = float(np.log((ones[item] + 0.5) / (sizes[1] + 1)) - np.log((zeros[item] + 0.5) / (sizes[0] + 1)))
     return odds
 
 
@@ -67,9 +72,10 @@ class WordInputs:
 
     @classmethod
     def fit(cls, texts: list[str], labels: np.ndarray) -> WordInputs:
-        held = [{_letters(w) for w in t.split()} for t in texts]
-        parts = [{g for w in ws for g in _grams(w)} for ws in held]
-        tables = [log_odds([s for s, y in zip(sets, labels) if y], [s for s, y in zip(sets, labels) if not y]) for sets in (held, parts)]
+        def words() -> Iterator[tuple[set[str], int]]:
+            return (({_letters(w) for w in set(t.split())}, int(y)) for t, y in zip(texts, labels))
+
+        tables = [log_odds(words()), log_odds(({g for w in ws for g in _grams(w)}, y) for ws, y in words())]
         # Measures near zero say nothing, and leaving them out keeps the tables small.
         return cls(*({k: v / 4 for k, v in t.items() if abs(v) > 0.7} for t in tables))
 

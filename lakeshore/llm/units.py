@@ -18,12 +18,13 @@ class UnitMemo(dict):
     The value is None for units next to a longer run of white space, whose pieces depend
     on their neighbours; texts with such units are encoded whole."""
 
-    #: Entries held at most, and characters of a unit that is worth holding.
-    MOST, LONGEST = 800_000, 40
+    #: Characters of a unit that is worth holding.
+    LONGEST = 40
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], most: int = 800_000):
+        """``most``: units held at most, of some 200 bytes each."""
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def __missing__(self, unit: str) -> bytes | None:
         if not unit or unit[0].isspace() or unit[-1].isspace():
@@ -36,8 +37,8 @@ class UnitMemo(dict):
 
     def text(self, text: str) -> bytes:
         """The encoding of a whole text."""
-        if len(self) > self.MOST:  # the common units came first, so the latest go
-            for unit in list(islice(reversed(self), self.MOST // 2)):
+        if len(self) > self.most:  # the common units came first, so the latest go
+            for unit in list(islice(reversed(self), self.most // 2)):
                 del self[unit]
         first, *units = text.split(" ")
         if first and not first[-1].isspace():
