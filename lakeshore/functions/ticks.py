@@ -94,14 +94,17 @@ PROCESSED_COLUMNS = ["venue", "tick_id", "symbol", "trade_ts", "trade_date", "pr
                      "side", "account_id", "ingest_ts", "src_file", "line_no"]
 
 
-def exact_product(price: Column, qty: Column) -> Column:
-    """price times qty with no rounding: both factors are narrowed so the product
-    type is decimal(37,16), which holds every product of 8-decimal factors below
-    10^10 exactly (the cast fails loudly under ANSI mode beyond that)."""
-    return price.cast("decimal(19,8)") * qty.cast("decimal(18,8)")
-
-
 def notional(price: Column, qty: Column) -> Column:
-    """price times qty, rounded half-up to 8 decimals, computed exactly."""
-    return F.round(exact_product(price, qty), 8).cast("decimal(38,8)")
-
+    """price times qty, rounded half-up to 8 decimals, computed exactly.
+
+    A direct product of two decimal(24,8) would lose digits, so the quantity is taken
+    apart: eight high and eight low digits of its whole part, and its fraction.  Only the
+    product with the fraction has more than 8 decimals, so only it is rounded."""
+    whole = F.floor(qty)
+    high = F.floor(whole / F.lit(100_000_000).cast("decimal(9,0)")).cast("decimal(8,0)")
+    low = F.pmod(whole, F.lit(100_000_000).cast("decimal(9,0)")).cast("decimal(8,0)")
+    price = price.cast("decimal(24,8)")
+    parts = [(price * high).cast("decimal(28,8)") * F.lit(100_000_000).cast("decimal(9,0)"), price * low,
+             F.round(price * (qty - whole).cast("decimal(8,8)"), 8)]
+    total = parts[0].cast("decimal(37,8)") + parts[1].cast("decimal(37,8)")
+    return (total.cast("decimal(37,8)") + parts[2].cast("decimal(37,8)")).cast("decimal(38,8)")

@@ -12,32 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.session import list_files
+from lakeshore.session import list_files, materialize
 
 TARGET_FILE_BYTES = 134217728
 
 
-def partition_sizes(spark: SparkSession, path: str, partition_col: str) -> dict[str, int]:
-    """Bytes per partition directory, from a metadata listing (no data read).
-
-    The listing has one entry per file, bounded by the file count, and is what a
-    compaction planner must look at anyway.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    sizes: dict[str, int] = {}
-    it = fs.listFiles(root, True)
-    prefix = f"{partition_col}="
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        if p.getName().startswith(("_", ".")):
-            continue
-        part = next((seg for seg in p.toString().split("/") if seg.startswith(prefix)), None)
-        if part is not None:
-            sizes[part[len(prefix):]] = sizes.get(part[len(prefix):], 0) + int(st.getLen())
-    return sizes
+def partition_sizes(df: DataFrame, partition_col: str) -> DataFrame:
+    """``_p, _bytes``: the bytes of all files per partition value, null included, from the
+    scan's own file metadata."""
+    files = df.select(F.col(partition_col).alias("_p"), F.col("_metadata.file_path").alias("_file"),
+                      F.col("_metadata.file_size").alias("_size")).distinct()
+    return files.groupBy("_p").agg(F.sum("_size").alias("_bytes"))
 
 
 def compact(spark: SparkSession, src: str, dest: str, partition_col: str,
@@ -48,16 +33,12 @@ def compact(spark: SparkSession, src: str, dest: str, partition_col: str,
     for its partition; a hash shuffle on that pair lets many tasks write in
     parallel while no partition gets more files than its target count.
     """
-    sizes = partition_sizes(spark, src, partition_col)
     df = spark.read.option("basePath", src).parquet(src)
-    ptype = df.schema[partition_col].dataType
-    targets = spark.createDataFrame(
-        [(k, max(1, -(-v // target_bytes))) for k, v in sizes.items()],
-        T.StructType([T.StructField("_p", T.StringType()), T.StructField("_files", T.LongType())]))
-    targets = targets.withColumn("_p", F.col("_p").cast(ptype))
-    total = max(1, sum(max(1, -(-v // target_bytes)) for v in sizes.values()))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != partition_col]), F.col("_files"))
-    planned = (df.join(F.broadcast(targets), F.col(partition_col) == F.col("_p"))
+    targets = materialize(partition_sizes(df, partition_col).select(
+        "_p", F.ceil(F.col("_bytes") / F.lit(target_bytes)).alias("_files")), "compaction-targets")
+    total = max(1, targets.agg(F.sum("_files")).first()[0] or 0)
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != partition_col]), F.col("_files"))
+    planned = (df.join(targets, F.col(partition_col).eqNullSafe(F.col("_p")))
                  .withColumn("_bucket", spread)
                  .repartition(total, partition_col, "_bucket")
                  .drop("_p", "_files", "_bucket"))
@@ -98,7 +79,7 @@ def zorder_value(df: DataFrame, cols: Sequence[str], bits: int = 16) -> DataFram
             ranks = (df.select(c).distinct()
                        .withColumn(f"_r_{c}", F.dense_rank().over(Window.orderBy(c)) - 1))
             n = ranks.count()
-            out = out.join(F.broadcast(ranks), c, "left") if n <= 1_000_000 else out.join(ranks, c, "left")
+            out = out.join(ranks, c, "left")
             out = out.withColumn(f"_s_{c}", _scaled(F.col(f"_r_{c}"), 0, max(n - 1, 1), bits)).drop(f"_r_{c}")
         else:
             numeric.append(c)

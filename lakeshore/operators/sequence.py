@@ -46,7 +46,11 @@ def sequence_rows(df: DataFrame, key_cols: Sequence[str], time_col: str,
     summary = summary.select(*keys, "_tb",
                              F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
                              *[F.sum(f"_tot_{name}").over(before).alias(f"_off_{name}") for name in sums])
-    out = b.join(summary, [*keys, "_tb"])
+    # Null keys are keys of their own.
+    named = summary.select(*[F.col(c).alias(f"_of_{c}") for c in [*keys, "_tb"]],
+                           *[c for c in summary.columns if c not in (*keys, "_tb")])
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*keys, "_tb"]]
+    out = b.join(named, same).drop(*[f"_of_{c}" for c in [*keys, "_tb"]])
     out = out.withColumn("_seq", F.col("_off") + F.col("_rn"))
     for name, col in sums.items():
         off, run = F.coalesce(F.col(f"_off_{name}"), F.lit(0)), F.col(f"_run_{name}")

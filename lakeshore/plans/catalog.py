@@ -36,11 +36,12 @@ def hive_enabled(spark: SparkSession) -> bool:
 
 
 def catalog_managed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CREATE DATABASE / TABLE IF NOT EXISTS lake.wallets AS SELECT ...; query by name."""
+    """Create lake.wallets if absent, load it with the current rows, and query it by name."""
     ensure_database(spark)
     view = unique_name("wallets_src")
     read_table(spark, data_dir, "wallets").createOrReplaceTempView(view)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {DATABASE}.wallets USING parquet AS SELECT * FROM {view}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {DATABASE}.wallets USING parquet AS SELECT * FROM {view} WHERE false")
+    spark.sql(f"INSERT OVERWRITE {DATABASE}.wallets SELECT * FROM {view}")
     spark.catalog.dropTempView(view)
     return spark.table(f"{DATABASE}.wallets")
 
@@ -179,8 +180,9 @@ def hive_format_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "format string, table_name string, status string, rows bigint, matches boolean")
 
 
-# A standard text filter used as the external program: upper-case the symbol column.
-TRANSFORM_PROGRAM = "tr '[:lower:]' '[:upper:]'"
+# A standard text filter used as the external program: upper-case the last field only
+# (fields reach the program with the byte 1 between them).
+TRANSFORM_PROGRAM = r"sed 's/[^\\x01]*$/\\U&/'"
 
 
 def hive_udf_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,34 @@ def ticks_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraint_report(raw, tick_constraints(), CONSTRAINT_RULES)
 
 
+#: The tick rules as SQL functions; Spark inlines their bodies into the calling query.
+TICK_RULE_FUNCTIONS = {
+    "tick_symbol(word STRING) RETURNS STRING": "translate(upper(trim(word)), '/', '-')",
+    "tick_side(word STRING) RETURNS STRING":
+        "CASE WHEN lower(trim(word)) IN ('buy', 'b') THEN 'buy' WHEN lower(trim(word)) IN ('sell', 's') THEN 'sell' END",
+    "tick_number(word STRING) RETURNS DECIMAL(24, 8)":
+        "CASE WHEN trim(word) RLIKE '^[0-9]{1,16}([.][0-9]{1,8})?$' AND try_cast(trim(word) AS DECIMAL(24, 8)) > 0 "
+        "THEN try_cast(trim(word) AS DECIMAL(24, 8)) END",
+}
+
+
+def register_tick_rules(spark: SparkSession) -> None:
+    """Makes ``tick_symbol``, ``tick_side`` and ``tick_number`` callable in SQL texts."""
+    for signature, body in TICK_RULE_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def tick_rule_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ticks cleaned by a SQL query that calls the tick rules by name."""
+    register_tick_rules(spark)
+    return spark.sql("""
+        SELECT *, trade_ts IS NOT NULL AND price IS NOT NULL AND qty IS NOT NULL AND side IS NOT NULL AS valid
+        FROM (SELECT tick_id, venue, src_file, line_no, trade_ts, tick_symbol(symbol) AS symbol, tick_side(side) AS side,
+                     tick_number(price) AS price, tick_number(qty) AS qty FROM {ticks})""",
+                     ticks=read_table(spark, data_dir, "ticks_raw")).drop("trade_ts")
+
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Independent DuckDB statements of the same results, used by the tests as oracles.
 
@@ -229,3 +257,14 @@ SELECT rule, violations, violations = 0 AS passes
 FROM c UNPIVOT (violations FOR rule IN (trade_ts_not_null, price_not_null, qty_not_null, price_valid,
                                         qty_valid, side_valid, symbol_known, late_le_1d))
 """
+
+TICK_RULE_FUNCTIONS_SQL = r"""
+WITH t AS (
+  SELECT *, replace(upper(trim(symbol)), '/', '-') AS s,
+         CASE WHEN lower(trim(side)) IN ('buy', 'b') THEN 'buy' WHEN lower(trim(side)) IN ('sell', 's') THEN 'sell' END AS d,
+         CASE WHEN regexp_full_match(trim(price), '[0-9]{1,16}(\.[0-9]{1,8})?') THEN nullif(CAST(trim(price) AS DECIMAL(24,8)), 0) END AS p,
+         CASE WHEN regexp_full_match(trim(qty), '[0-9]{1,16}(\.[0-9]{1,8})?') THEN nullif(CAST(trim(qty) AS DECIMAL(24,8)), 0) END AS q
+  FROM ticks_raw)
+SELECT tick_id, venue, src_file, line_no, s AS symbol, d AS side, p AS price, q AS qty,
+       trade_ts IS NOT NULL AND p IS NOT NULL AND q IS NOT NULL AND d IS NOT NULL AS valid FROM t
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.paths import extension, file_name, in_prefix, parent_dir, partition_map, path_segments
-from lakeshore.functions.timeutil import seconds_between, utc_floor
+from lakeshore.functions.timeutil import seconds_between, utc_date, utc_floor
 from lakeshore.operators.joins import interval_join
 from lakeshore.session import unique_name
 from lakeshore.sources.tables import read_table
@@ -70,7 +70,7 @@ def replication_audit(spark: SparkSession, data_dir: str, prefix: str = AUDIT_PR
     serving = live.filter(F.col("live") & ~F.col("decommissioned")).select("host_id")
     reports = read_table(spark, data_dir, "block_reports")
     files = read_table(spark, data_dir, "fs_files").filter(in_prefix(F.col("path"), prefix))
-    counts = (finalized_replicas(reports).join(F.broadcast(serving), "host_id")
+    counts = (finalized_replicas(reports).join(serving, "host_id")
               .groupBy("block_id").agg(F.count(F.lit(1)).alias("live_replicas")))
     blocks = known_blocks(reports, files)
     out = (blocks.join(counts, "block_id", "left")
@@ -102,7 +102,7 @@ def replication_watch(spark: SparkSession, data_dir: str, prefix: str = AUDIT_PR
     rel = (F.unix_micros("beat_ts") - F.unix_micros(F.lit(s_ts))) / F.lit(1_000_000.0)
     k_lo = F.greatest(F.ceil(rel / interval_s), F.lit(0))
     k_hi = F.least(F.floor((rel + DEAD_AFTER_S) / interval_s), F.lit(n_ticks - 1))
-    tick_host = (beats.join(F.broadcast(dn.select("host_id")), "host_id")
+    tick_host = (beats.join(dn.select("host_id"), "host_id")
                  .select("host_id", F.explode(F.sequence(k_lo.cast("long"), k_hi.cast("long"))).alias("k"))
                  .filter(F.col("k") <= n_ticks - 1).distinct())
     tick_sets = tick_host.groupBy("k").agg(F.array_sort(F.collect_set("host_id")).alias("live_set"))
@@ -115,7 +115,7 @@ def replication_watch(spark: SparkSession, data_dir: str, prefix: str = AUDIT_PR
     reports = read_table(spark, data_dir, "block_reports")
     files = read_table(spark, data_dir, "fs_files")
     serving = dn.filter(~F.col("decommissioned")).select("host_id")
-    replicas = finalized_replicas(reports).join(F.broadcast(serving), "host_id")
+    replicas = finalized_replicas(reports).join(serving, "host_id")
     sig_hosts = replicas.groupBy("block_id").agg(F.array_sort(F.collect_set("host_id")).alias("hosts"))
     # A block counts once: the largest target among its listed files, and under the
     # prefix if any of its files is.
@@ -167,6 +167,20 @@ def compaction_plan(spark: SparkSession, data_dir: str, target_bytes: int = BLOC
             .withColumn("needs_compaction", F.col("files") > F.col("target_files")))
 
 
+def small_file_trend(spark: SparkSession, data_dir: str, target_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Small files and their bytes per processed partition and modification day, with
+    running totals, to see where compaction falls due."""
+    files = read_table(spark, data_dir, "fs_files").filter(
+        F.col("path").startswith("/datasets_processed/") & F.col("path").endswith(".parquet"))
+    small = F.col("length") < target_bytes
+    daily = (files.groupBy(parent_dir(F.col("path")).alias("partition_path"), utc_date(F.col("mod_ts")).alias("mod_date"))
+             .agg(F.count(F.lit(1)).alias("new_files"), F.count_if(small).alias("new_small_files"),
+                  F.coalesce(F.sum(F.when(small, F.col("length"))), F.lit(0)).alias("new_small_bytes")))
+    so_far = Window.partitionBy("partition_path").orderBy("mod_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("small_files", F.sum("new_small_files").over(so_far)) \
+        .withColumn("small_bytes", F.sum("new_small_bytes").over(so_far))
+
+
 WAREHOUSE_ROOTS = ("/user/hive/warehouse/", "/datasets_processed/")
 
 
@@ -209,7 +223,7 @@ def files_blocks_outer(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_rack_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks with 2+ finalized replicas, all in one rack (one rack loss loses them)."""
     reports = read_table(spark, data_dir, "block_reports")
-    racks = F.broadcast(hosts(spark, data_dir).select("host_id", "rack"))
+    racks = hosts(spark, data_dir).select("host_id", "rack")
     rep = (reports.filter((F.col("state") == "FINALIZED") & F.col("host_id").isNotNull())
                   .select("block_id", "file_id", "host_id").distinct().join(racks, "host_id"))
     return (rep.groupBy("block_id")
@@ -288,7 +302,7 @@ def latest_beats_per_host(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 def containers_with_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Containers enriched with host name and rack; the host table is broadcast."""
     c = read_table(spark, data_dir, "yarn_containers")
-    h = F.broadcast(hosts(spark, data_dir).select("host_id", "hostname", "rack"))
+    h = hosts(spark, data_dir).select("host_id", "hostname", "rack")
     return c.join(h, "host_id", "left").select(
         "container_id", "app_id", "queue", "hostname", "rack",
         seconds_between(F.col("end_ts"), F.col("start_ts")).alias("run_s"))
@@ -405,6 +419,16 @@ SELECT regexp_replace(path, '/[^/]*$', '') AS directory, count(*) AS files, sum(
 FROM fs_files GROUP BY 1
 """
 
+SMALL_FILE_TREND_SQL = """
+WITH d AS (
+  SELECT regexp_replace(path, '/[^/]*$', '') AS partition_path, CAST(mod_ts AS DATE) AS mod_date, count(*) AS new_files,
+         count(*) FILTER (WHERE length < 134217728) AS new_small_files,
+         CAST(coalesce(sum(length) FILTER (WHERE length < 134217728), 0) AS BIGINT) AS new_small_bytes
+  FROM fs_files WHERE path LIKE '/datasets\\_processed/%.parquet' ESCAPE '\\' GROUP BY ALL)
+SELECT *, CAST(sum(new_small_files) OVER w AS BIGINT) AS small_files, CAST(sum(new_small_bytes) OVER w AS BIGINT) AS small_bytes
+FROM d WINDOW w AS (PARTITION BY partition_path ORDER BY mod_date)
+"""
+
 COMPACTION_PLAN_SQL = """
 SELECT regexp_replace(path, '/[^/]*$', '') AS directory, count(*) AS files, sum(length) AS bytes,
        count(*) FILTER (WHERE length < 134217728) AS small_files,

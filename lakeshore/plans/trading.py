@@ -126,7 +126,7 @@ def price_qty_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated p50/p95/p99 of trade notional per symbol (distributed)."""
     t = load_clean_ticks(spark, data_dir).select(
-        "symbol", tk.exact_product(F.col("price"), F.col("qty")).cast("double").alias("notional"))
+        "symbol", (F.col("price").cast("double") * F.col("qty").cast("double")).alias("notional"))
     q = exact_quantiles(t, ["symbol"], "notional", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
     return q.select("symbol", "n", "p50", "p95", "p99", F.col("max").alias("max_notional"))
 

@@ -341,10 +341,11 @@ def orphan_wallet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallets_above_asset_average(spark: SparkSession, data_dir: str) -> DataFrame:
     wallets = read_table(spark, data_dir, "wallets")
-    avg = wallets.groupBy("asset").agg(F.avg("balance").alias("_avg"))
+    avg = wallets.groupBy("asset").agg(F.avg("balance").alias("_avg"), F.sum("balance").alias("_sum"),
+                                       F.count("balance").cast("decimal(12,0)").alias("_count"))
     touched = read_table(spark, data_dir, "wallet_changes").select(KEY).filter(F.col(KEY).isNotNull()).distinct()
     return (wallets.join(avg, "asset")
-                   .filter(F.col("balance") > F.col("_avg"))
+                   .filter(F.col("balance") * F.col("_count") > F.col("_sum"))  # exact, unlike a rounded average
                    .join(touched, KEY, "left_semi")
                    .select(KEY, "asset", "balance", F.col("_avg").cast("double").alias("asset_avg")))
 

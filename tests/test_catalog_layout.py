@@ -75,7 +75,7 @@ def test_compaction_bounds_files(spark, small):
     out = processed.processed_compact(spark, small)
     assert out.count() == ingest.load_clean_ticks(spark, small).count()
     path = out.inputFiles()[0].split("/trade_date=")[0]
-    sizes = partition_sizes(spark, path, "trade_date")
+    sizes = {str(r._p): r._bytes for r in partition_sizes(spark.read.parquet(path), "trade_date").collect()}
     counts = files_per_partition(spark, path, "trade_date")
     for part, n in counts.items():
         key = part.split("=", 1)[1]
