@@ -128,7 +128,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
 
 def _join_deleted(docs: DataFrame, min_words: int) -> DataFrame:
-    gone = materialize(repeated_lines(docs, min_words), "line-blocks")
+    # Deletions grow with the corpus, so they are joined the same way at every size.
+    gone = materialize(repeated_lines(docs, min_words), "line-blocks").hint("merge")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.join(gone, rows["row.doc_id"].eqNullSafe(gone.doc_id) & (F.xxhash64("row.text") == gone.content), "left")
 
