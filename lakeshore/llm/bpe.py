@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from lakeshore.llm.units import UnitMemo
 
 #: White space as Unicode defines it; regular expression engines differ at the edges.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How byte-level BPE splits text before merging.
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
                        rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
