@@ -5,17 +5,22 @@ schema, partitioning, row count and checksum.  The checksum is order-insensitive
 the sum, as decimal(38,0) so it cannot overflow, of a 64-bit hash of every row,
 where each column's null flag is hashed too (so ('a', NULL) and (NULL, 'a')
 differ).  A second, independent 32-bit hash sum is appended for extra strength.
+
+Row count and checksum are those of the source, and copies are read with the source's
+types, so a copy that lost anything, be it the leading zeros of a partition value, does
+not match its manifest.  The manifest is written last: a backup without one is unfinished.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.session import exists, work_dir
+from lakeshore.session import exists, list_folders, work_dir
 
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = T.StructType([
@@ -25,6 +30,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("checksum", T.StringType()),
 ])
+# What only restoring needs: exact column types, and when the backup was taken.
+_DETAILS = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("columns", T.StringType()), T.StructField("taken_us", T.LongType())])
 
 
 class BackupExistsError(FileExistsError):
@@ -67,10 +74,9 @@ def backup(spark: SparkSession, tables: dict[str, DataFrame], dest: str,
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{dest}/{name}")
-        copy = spark.read.parquet(f"{dest}/{name}").select(*df.columns)
-        n, checksum = table_checksum(copy)
-        rows.append((name, schema_text(df), cols, n, checksum))
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        n, checksum = table_checksum(df)
+        rows.append((name, schema_text(df), cols, n, checksum, df.schema.json(), None))
+    manifest = spark.createDataFrame(rows, _DETAILS).withColumn("taken_us", F.unix_micros(F.current_timestamp()))
     manifest.coalesce(1).write.mode("errorifexists").json(f"{dest}/{MANIFEST}")
     return read_manifest(spark, dest)
 
@@ -79,6 +85,39 @@ def read_manifest(spark: SparkSession, src: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{src}/{MANIFEST}")
 
 
+def _details(spark: SparkSession, src: str) -> list[Row]:
+    return spark.read.schema(_DETAILS).json(f"{src}/{MANIFEST}").collect()
+
+
+def _copy(spark: SparkSession, src: str, table: Row) -> DataFrame:
+    """A table of a backup, with the columns and types of its source."""
+    schema = T.StructType.fromJson(json.loads(table["columns"]))
+    return spark.read.schema(schema).parquet(f"{src}/{table['table_name']}").select(*[f"`{c}`" for c in schema.names])
+
+
+def is_complete(spark: SparkSession, src: str) -> bool:
+    """Whether a backup has a manifest that agrees with all of its data."""
+    if not exists(spark, f"{src}/{MANIFEST}/_SUCCESS"):
+        return False
+    return all(exists(spark, f"{src}/{t['table_name']}") and
+               table_checksum(_copy(spark, src, t)) == (t["row_count"], t["checksum"]) for t in _details(spark, src))
+
+
+def latest_backup(spark: SparkSession, folder: str) -> str | None:
+    """The backup in ``folder`` taken last among the complete ones, or None.
+
+    Only backups newer than the one found are read as a whole."""
+    found = [b for b in list_folders(spark, folder) if exists(spark, f"{b}/{MANIFEST}/_SUCCESS")]
+    taken = {b: max((t["taken_us"] or 0 for t in _details(spark, b)), default=0) for b in found}
+    return next((b for b in sorted(found, key=taken.get, reverse=True) if is_complete(spark, b)), None)
+
+
+def restore_latest(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Restores the newest complete backup of a folder; the result is that of ``restore``,
+    without rows if there is no such backup."""
+    return restore(spark, latest_backup(spark, folder) or folder, database)
+
+
 def restore(spark: SparkSession, src: str, database: str) -> DataFrame:
     """Recreate each manifest table in ``database`` and verify count and checksum.
 
@@ -91,7 +130,7 @@ def restore(spark: SparkSession, src: str, database: str) -> DataFrame:
                                T.StructField("matches", T.BooleanType())])
     if not exists(spark, f"{src}/{MANIFEST}"):
         return spark.createDataFrame([], out_schema)
-    manifest = read_manifest(spark, src).collect()
+    manifest = _details(spark, src)
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{work_dir(spark, database + '.db')}'")
     rows = []
@@ -102,7 +141,7 @@ def restore(spark: SparkSession, src: str, database: str) -> DataFrame:
             n, checksum = table_checksum(table)
             rows.append((m["table_name"], "exists", n, n == m["row_count"] and checksum == m["checksum"]))
             continue
-        data = spark.read.parquet(f"{src}/{m['table_name']}")
+        data = _copy(spark, src, m)
         writer = data.write.mode("errorifexists")
         if m["partition_by"]:
             writer = writer.partitionBy(*m["partition_by"])

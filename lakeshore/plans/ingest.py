@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions import ticks as tk
 from lakeshore.operators.dedup import pick_per_key
-from lakeshore.session import work_dir
+from lakeshore.session import materialize, work_dir
+from lakeshore.sources.delimited import CORRUPT, read_csv
 from lakeshore.sources.partitioned import read_partitioned, write_partitioned
+from lakeshore.sources.schemas import TICKS_RAW
 from lakeshore.sources.tables import read_table
 
 TICK_KEY = ["venue", "tick_id"]
@@ -67,6 +69,23 @@ def ingest_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_ticks(spark, raw, f"{base}/processed", f"{base}/quarantine")
 
 
+def ingest_landing_files(spark: SparkSession, landing_dir: str, target_dir: str) -> DataFrame:
+    """Promote a folder of delimited landing files and return the processed ticks.
+
+    Files are parsed once.  Under ``target_dir`` the job writes ``processed`` (partitioned
+    by trade date), ``quarantine`` (readable rows that fail a check, with file, line and
+    reason) and ``unreadable`` (the text of records that do not fit the schema, with the
+    landing file that holds them).
+    """
+    files = read_csv(spark, landing_dir, TICKS_RAW, whole_records=True)
+    parsed = materialize(files.select("*", F.col("_metadata.file_path").alias("landing_file")), "landed-records")
+    unreadable = F.col(CORRUPT).isNotNull()
+    (parsed.where(unreadable).select("landing_file", F.col(CORRUPT).alias("text"))
+     .write.mode("overwrite").parquet(f"{target_dir}/unreadable"))
+    return ingest_ticks(spark, parsed.where(~unreadable).select(*TICKS_RAW.fieldNames()),
+                        f"{target_dir}/processed", f"{target_dir}/quarantine")
+
+
 def load_clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ticks(read_table(spark, data_dir, "ticks_raw"))
 

@@ -80,6 +80,31 @@ def replication_audit(spark: SparkSession, data_dir: str, prefix: str = AUDIT_PR
                       F.when(F.col("live_replicas") == 0, F.lit("missing")).otherwise(F.lit("under")).alias("status"))
 
 
+def node_loss_impact(spark: SparkSession, data_dir: str, raw_prefix: str = "/datasets/") -> DataFrame:
+    """Per host, what would be lost with it: blocks whose only usable replica it holds.
+
+    A block has one usable replica exactly when the smallest and the largest of its usable
+    hosts are the same, so blocks need no lists of hosts.  Files under ``raw_prefix`` hold
+    raw data, which no job can compute again.
+    """
+    beats = read_table(spark, data_dir, "dn_heartbeats")
+    dn = liveness(hosts(spark, data_dir), beats, latest_beat_instant(beats))
+    usable = dn.where(F.col("live") & ~F.col("decommissioned")).select(F.col("host_id").alias("usable")).distinct()
+    reports = read_table(spark, data_dir, "block_reports")
+    found = reports.join(usable, (F.col("host_id") == F.col("usable")) & (F.col("state") == "FINALIZED"), "left")
+    blocks = (found.groupBy("file_id", "block_id")
+              .agg(F.min("usable").alias("host_id"), F.max("usable").alias("_last"), F.max("num_bytes").alias("bytes"))
+              .where(F.col("host_id") == F.col("_last")))
+    raw = (read_table(spark, data_dir, "fs_files").where(F.col("path").startswith(raw_prefix))
+           .select("file_id", F.lit(1).alias("raw")).distinct())
+    lost = (blocks.groupBy("host_id", "file_id").agg(F.count(F.lit(1)).alias("blocks"), F.sum("bytes").alias("bytes"))
+            .join(raw, "file_id", "left").groupBy("host_id")
+            .agg(F.sum("blocks").alias("sole_blocks"), F.sum("bytes").alias("sole_bytes"),
+                 F.count(F.lit(1)).alias("files_lost"), F.sum("raw").alias("raw_files_lost")))
+    return dn.select("host_id", "hostname").join(lost, "host_id", "left").na.fill(
+        0, ["sole_blocks", "sole_bytes", "files_lost", "raw_files_lost"])
+
+
 def replication_watch(spark: SparkSession, data_dir: str, prefix: str = AUDIT_PREFIX,
                       interval_s: int = REPORT_INTERVAL_S) -> DataFrame:
     """The replication report at every ``interval_s`` tick of the heartbeat span.
@@ -522,3 +547,19 @@ SELECT table_path, partition_path, count(*) AS files, sum(length) AS bytes FROM
 UNION ALL
 SELECT table_path, NULL, count(*), sum(length) FROM f GROUP BY table_path
 """
+
+NODE_LOSS_IMPACT_SQL = """
+WITH beat AS (SELECT host_id, max(beat_ts) AS last_beat FROM dn_heartbeats GROUP BY host_id),
+usable AS (SELECT host_id FROM datanodes JOIN beat USING (host_id)
+           WHERE NOT decommissioned AND last_beat >= (SELECT max(beat_ts) FROM dn_heartbeats) - INTERVAL 90 SECOND),
+size AS (SELECT file_id, block_id, max(num_bytes) AS bytes FROM block_reports GROUP BY ALL),
+sole AS (SELECT file_id, block_id, any_value(host_id) AS host_id FROM block_reports
+         WHERE state = 'FINALIZED' AND host_id IN (SELECT host_id FROM usable)
+         GROUP BY file_id, block_id HAVING count(DISTINCT host_id) = 1),
+lost AS (SELECT s.host_id, count(*) AS n, sum(bytes) AS bytes, count(DISTINCT file_id) AS files,
+                count(DISTINCT file_id) FILTER (WHERE file_id IN (SELECT file_id FROM fs_files WHERE path LIKE '/datasets/%')) AS raw
+         FROM sole s JOIN size USING (file_id, block_id) GROUP BY s.host_id)
+SELECT host_id, hostname, coalesce(n, 0) AS sole_blocks, CAST(coalesce(bytes, 0) AS BIGINT) AS sole_bytes,
+       coalesce(files, 0) AS files_lost, coalesce(raw, 0) AS raw_files_lost
+FROM datanodes LEFT JOIN lost USING (host_id)
+"""

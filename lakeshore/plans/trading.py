@@ -20,8 +20,9 @@ from lakeshore.operators import sequence as seq
 from lakeshore.operators.quantiles import exact_quantiles, weighted_median
 from lakeshore.operators.topk import top_k_per_group
 from lakeshore.plans.ingest import CLEAN_TICKS_CTE as _CLEAN
-from lakeshore.plans.ingest import load_clean_ticks
+from lakeshore.plans.ingest import LATEST_ARRIVAL, TICK_KEY, clean_ticks_cte, load_clean_ticks, typed_valid_ticks
 from lakeshore.session import work_dir
+from lakeshore.sources.tables import read_table
 
 SUM_TYPE = "decimal(38,8)"
 
@@ -96,6 +97,34 @@ def approx_accounts_per_symbol(spark: SparkSession, data_dir: str, rsd: float =
                  F.approx_count_distinct("account_id", rsd).alias("approx_accounts")))
 
 
+# --------------------------------------------------------------------------- restatements
+
+def daily_volume_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's volume per symbol as published at midnight UTC, beside its final value.
+
+    One aggregation finds both versions of every trade: its latest arrival before its own
+    trade date ended, and its latest arrival of all.
+    """
+    ticks = typed_valid_ticks(read_table(spark, data_dir, "ticks_raw"))
+    day_end = (F.unix_date("trade_date").cast("long") + 1) * 86_400_000_000
+    arrival = F.struct(*LATEST_ARRIVAL)
+    version = F.struct("trade_date", "symbol", "price", "qty")
+    trades = ticks.groupBy(*TICK_KEY).agg(
+        F.max_by(version, F.when(F.unix_micros("ingest_ts") < day_end, arrival)).alias("published"),
+        F.max_by(version, arrival).alias("final"))
+    repriced = (F.col("published.trade_date") == F.col("final.trade_date")) & \
+        F.col("published.symbol").eqNullSafe(F.col("final.symbol")) & (F.col("published.price") != F.col("final.price"))
+    sides = F.array(F.struct(F.lit(True).alias("early"), F.col("published").alias("v")),
+                    F.struct(F.lit(False).alias("early"), F.col("final").alias("v")))
+    rows = trades.select(repriced.alias("repriced"), F.inline(sides)).where("v is not null")
+    early, zero = F.col("early"), F.lit(0).cast(SUM_TYPE)
+    return (rows.groupBy("v.trade_date", "v.symbol")
+            .agg(F.count_if(early).alias("published_trades"), F.count_if(~early).alias("final_trades"),
+                 F.coalesce(F.sum(F.when(early, F.col("v.qty"))).cast(SUM_TYPE), zero).alias("published_volume"),
+                 F.coalesce(F.sum(F.when(~early, F.col("v.qty"))).cast(SUM_TYPE), zero).alias("final_volume"),
+                 F.count_if(early & F.col("repriced")).alias("repriced")))
+
+
 # --------------------------------------------------------------------------- grouping sets, stats
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,3 +584,16 @@ SELECT * FROM (
 """
 
 TICKS_SORTED_BY_SYMBOL_SQL = _CLEAN + "SELECT * FROM clean"
+
+DAILY_VOLUME_RESTATEMENT_SQL = """
+WITH early AS (SELECT * FROM ticks_raw WHERE epoch_us(ingest_ts) < (epoch_us(trade_ts) // 86400000000 + 1) * 86400000000),
+""" + clean_ticks_cte("early", "pub") + ", " + clean_ticks_cte("ticks_raw", "fin") + """,
+p AS (SELECT trade_date, symbol, count(*) AS n, sum(qty) AS v FROM pub GROUP BY ALL),
+f AS (SELECT trade_date, symbol, count(*) AS n, sum(qty) AS v FROM fin GROUP BY ALL),
+r AS (SELECT pub.trade_date, pub.symbol, count(*) AS n FROM pub JOIN fin USING (venue, tick_id, trade_date, symbol)
+      WHERE pub.price <> fin.price GROUP BY ALL)
+SELECT trade_date, symbol, coalesce(p.n, 0) AS published_trades, coalesce(f.n, 0) AS final_trades,
+       CAST(coalesce(p.v, 0) AS DECIMAL(38,8)) AS published_volume, CAST(coalesce(f.v, 0) AS DECIMAL(38,8)) AS final_volume,
+       coalesce(r.n, 0) AS repriced
+FROM p FULL JOIN f USING (trade_date, symbol) LEFT JOIN r USING (trade_date, symbol)
+"""

@@ -117,6 +117,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly below ``path``; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return sorted(f.getPath().toString() for f in found if f.isDirectory())
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Recursively list file paths under ``path`` (metadata only, no data is read)."""
     jvm = spark.sparkContext._jvm
@@ -150,5 +159,3 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
