@@ -16,7 +16,8 @@ Templates are built over all pages of a host: each task aligns its own pages, an
 templates, whose size does not depend on the number of pages, are shuffled and merged, in
 two steps, so that a host with most of the pages is no heavier than another.
 
-Defined results: null or empty HTML gives an empty text; a page with a null or malformed
+Defined results: null or empty HTML gives an empty text; pages of a host that are all the
+same keep their text; a page with a null or malformed
 address belongs to the host "".
 """
 
@@ -230,8 +231,8 @@ def constants(template: list, path: list[str]) -> list[tuple[str, int]]:
     return out
 
 
-def main_text(html: str | None, path: list[str], template: frozenset[tuple[str, int]]) -> str:
-    """A page's text at a place, or, if it has no such place, at its own."""
+def main_text(html: str | None, path: list[str] | None, template: frozenset[tuple[str, int]]) -> str:
+    """A page's text at a place, or, if it has no such place or None is given, at its own."""
     root = parse(html)
 
     def follow(keys: list[str]) -> list[Element]:
@@ -240,7 +241,7 @@ def main_text(html: str | None, path: list[str], template: frozenset[tuple[str,
             found = [c for e in found for c in _below(e) if c.key == key]
         return found
 
-    found = follow(path) or follow(place(slots(root)))
+    found = path is not None and follow(path) or follow(place(slots(root)))
     return "\n".join(text for element in found for text in blocks(element, template))
 
 
@@ -278,8 +279,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     def describe(group: pd.DataFrame) -> pd.DataFrame:
         template = json.loads(joined(map(json.loads, sorted(group["template"]))))
-        path = place(template)
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "path": [json.dumps(path)], "constants": [json.dumps(constants(template, path))]})
+        # Where all pages are alike, nothing tells template from content: each is read by itself.
+        path = place(template) if _varying(template) else None
+        same = constants(template, path) if path is not None else []
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "path": [json.dumps(path)], "constants": [json.dumps(same)]})
 
     parts = pages.where("html is not null").mapInPandas(build, kind)
     some = parts.groupBy("host", F.pmod(F.xxhash64("template"), F.lit(64)).alias("part")).applyInPandas(combine, kind)
@@ -293,7 +296,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates = materialize(host_templates(named.select("host", "html")), "page-templates")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, tuple[list[str], frozenset[tuple[str, int]]]] = {}
+        known: dict[str, tuple[list[str] | None, frozenset[tuple[str, int]]]] = {}
         for batch in filter(len, batches):
             texts = []
             for name, html, path, same in zip(batch["host"], batch["html"], batch["path"], batch["constants"]):

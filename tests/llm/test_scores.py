@@ -140,3 +140,10 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch, size):
         scores = sorted((-int(whole[q] @ whole[i]), i) for i in range(size) if i != q)[:20]
         expected |= {(q, n, i, -s) for n, (s, i) in enumerate(scores, 1)}
     assert {tuple(r) for r in got} == expected
+
+
+def test_pages_of_a_host_that_are_all_alike_keep_their_text(spark):
+    ship_package(spark)
+    page = "<html><body><nav>menu</nav><div><h1>Head</h1><p>One text.</p></div><footer>end</footer></body></html>"
+    pages = spark.range(20).selectExpr("id page_id", "concat('http://same.example/', id) url").withColumn("html", F.lit(page))
+    assert {r.text for r in html_text.extract_main_text(pages).collect()} == {"Head\nOne text."}
