@@ -64,6 +64,18 @@ def _scaled(col: Column, lo, hi, bits: int) -> Column:
     return F.coalesce(F.least(F.greatest(F.floor(x), F.lit(0)), F.lit(top)), F.lit(0)).cast("long")
 
 
+def value_ranks(df: DataFrame, col: str) -> DataFrame:
+    """``col, _rank``: each distinct value with its place in their order, from 0.
+
+    Tasks number one range of values each and add how many lie in the ranges before."""
+    values = materialize(df.select(col).distinct().repartitionByRange(col)
+                         .withColumn("_range", F.spark_partition_id()), "distinct-values")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(col)) - 1
+    return values.withColumn("_place", place).join(ranges, "_range").select(col, (F.col("_before") + F.col("_place")).alias("_rank"))
+
+
 def zorder_value(df: DataFrame, cols: Sequence[str], bits: int = 16) -> DataFrame:
     """Add ``_z``: the bit-interleaved (Morton) code of the columns' scaled values.
 
@@ -76,8 +88,7 @@ def zorder_value(df: DataFrame, cols: Sequence[str], bits: int = 16) -> DataFram
     for c in cols:
         dtype = df.schema[c].dataType
         if isinstance(dtype, T.StringType):
-            ranks = (df.select(c).distinct()
-                       .withColumn(f"_r_{c}", F.dense_rank().over(Window.orderBy(c)) - 1))
+            ranks = value_ranks(df, c).withColumnRenamed("_rank", f"_r_{c}")
             n = ranks.count()
             out = out.join(ranks, c, "left")
             out = out.withColumn(f"_s_{c}", _scaled(F.col(f"_r_{c}"), 0, max(n - 1, 1), bits)).drop(f"_r_{c}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,3 +113,26 @@ def time_context_buckets(df: DataFrame, key_cols: Sequence[str], time_col: str,
               .withColumn("_tb", F.col("_e._tb")).withColumn("_own", F.col("_e._own")).drop("_e"))
 
 
+def trailing_totals(df: DataFrame, key_cols: Sequence[str], id_cols: Sequence[str], time_col: str,
+                    value_col: str, span_seconds: int) -> DataFrame:
+    """Per row, ``_total`` of ``value_col`` and ``_rows`` over the rows of the same key whose
+    time lies in [time - span, time].  ``id_cols`` identify rows and are kept.
+
+    Each total is the running total at the row's time less the one just before the span
+    began, which a second entry per row looks up.  So the cost is linear however many
+    rows a span holds, and a task has the rows of two spans of one key.
+    """
+    at, zero = F.unix_micros(time_col), F.lit(0)
+    own = F.struct(at.alias("_at"), F.col("_own").cast("int").alias("_sign"), F.col(value_col).alias("_value"), F.lit(1).alias("_one"))
+    start = F.struct((at - F.lit(span_seconds * 1_000_000 + 1)).alias("_at"), F.lit(-1).alias("_sign"),
+                     zero.cast(df.schema[value_col].dataType).alias("_value"), zero.alias("_one"))
+    entries = F.when(F.col("_own"), F.array(own, start)).otherwise(F.array(own))
+    spread = time_context_buckets(df, key_cols, time_col, span_seconds).select(
+        *key_cols, *id_cols, time_col, "_tb", F.inline(entries))
+    so_far = Window.partitionBy(*key_cols, "_tb").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = spread.withColumn("_total", F.sum("_value").over(so_far)).withColumn("_rows", F.sum("_one").over(so_far))
+
+    def signed(total: str) -> Column:
+        return F.sum(F.when(F.col("_sign") > 0, F.col(total)).otherwise(-F.col(total))).alias(total)
+
+    return running.where("_sign <> 0").groupBy(*key_cols, "_tb", *id_cols, time_col).agg(signed("_total"), signed("_rows")).drop("_tb")

@@ -18,11 +18,10 @@ from lakeshore.operators.backup import backup, restore, table_checksum
 from lakeshore.plans.ingest import CLEAN_TICKS_CTE as _CLEAN
 from lakeshore.plans.ingest import REJECT_REASON_SQL as _REASON
 from lakeshore.plans.processed import build_processed
-from lakeshore.session import materialize, unique_name, work_dir
+from lakeshore.session import materialize, planned_bytes, shuffle_partitions_for, unique_name, work_dir
 from lakeshore.sources.tables import read_table
 
 DATABASE = "lake"
-BUCKETS = 16
 
 
 def ensure_database(spark: SparkSession, name: str = DATABASE) -> None:
@@ -106,16 +105,19 @@ def catalog_multi_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok.unionByName(bad)
 
 
-def save_bucketed(df: DataFrame, name: str, key: str, buckets: int = BUCKETS) -> None:
+def save_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> None:
     df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
 
 
 def wallets_bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tables bucketed and sorted by wallet_id into the same bucket count, so
-    the join is a sort-merge join with no exchange on either side."""
+    the join is a sort-merge join with no exchange on either side.  The count follows
+    the larger table."""
     ensure_database(spark)
-    save_bucketed(read_table(spark, data_dir, "wallets"), f"{DATABASE}.wallets_bucketed", "wallet_id")
-    save_bucketed(read_table(spark, data_dir, "wallet_changes"), f"{DATABASE}.wallet_changes_bucketed", "wallet_id")
+    wallets, changes = read_table(spark, data_dir, "wallets"), read_table(spark, data_dir, "wallet_changes")
+    buckets = shuffle_partitions_for(max(planned_bytes(wallets), planned_bytes(changes)))
+    save_bucketed(wallets, f"{DATABASE}.wallets_bucketed", "wallet_id", buckets)
+    save_bucketed(changes, f"{DATABASE}.wallet_changes_bucketed", "wallet_id", buckets)
     # The merge hint keeps the sort-merge join even when a side is small enough to
     # broadcast, so the bucketing, not a broadcast, is what avoids the shuffle.
     w = spark.table(f"{DATABASE}.wallets_bucketed").hint("merge")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions import ticks as tk
 from lakeshore.operators import changes as ch
-from lakeshore.operators.layout import compact, zorder
+from lakeshore.operators.layout import TARGET_FILE_BYTES, compact, zorder
 from lakeshore.plans.ingest import clean_ticks, clean_ticks_cte, ingest_ticks
-from lakeshore.session import work_dir
+from lakeshore.session import planned_bytes, work_dir
 from lakeshore.sources.partitioned import read_partitioned, write_partitioned
 from lakeshore.sources.tables import read_table
 
@@ -90,9 +90,12 @@ def processed_compact(spark: SparkSession, data_dir: str, small_file_rows: int =
     return read_partitioned(spark, f"{base}/compacted").select(*DATASET_COLUMNS)
 
 
-def processed_zorder(spark: SparkSession, data_dir: str, files: int = 16) -> DataFrame:
-    """Cluster the processed ticks on (symbol, account_id, trade_ts) by Z-order."""
-    ticks = clean_ticks(read_table(spark, data_dir, "ticks_raw")).select(*DATASET_COLUMNS)
+def processed_zorder(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Cluster the processed ticks on (symbol, account_id, trade_ts) by Z-order, by
+    default into about as many files as the raw ticks would fill."""
+    raw = read_table(spark, data_dir, "ticks_raw")
+    files = files or -(-planned_bytes(raw) // TARGET_FILE_BYTES)
+    ticks = clean_ticks(raw).select(*DATASET_COLUMNS)
     dest = zorder(ticks, ["symbol", "account_id", "trade_ts"], work_dir(spark, "zorder"), files)
     return spark.read.parquet(dest)
 

@@ -2,8 +2,8 @@
 datanode liveness, replication audit and the periodic replication report, usage per
 directory, compaction candidates, warehouse inventory and rack-loss risk.
 
-The host table (datanodes) is bounded by the cluster's node count, so it is the
-one side these jobs broadcast; block and file tables are always shuffled.
+No join forces a broadcast: Spark broadcasts the host table while it is small, and
+shuffles it on clusters where it is not.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.paths import extension, file_name, in_prefix, parent_dir, partition_map, path_segments
 from lakeshore.functions.timeutil import seconds_between, utc_date, utc_floor
 from lakeshore.operators.joins import interval_join
-from lakeshore.session import unique_name
+from lakeshore.session import materialize, unique_name
 from lakeshore.sources.tables import read_table
 
 # A datanode is dead after this many seconds without a heartbeat (2 x 5 min
@@ -267,11 +267,8 @@ def datanode_usage(spark: SparkSession, data_dir: str) -> DataFrame:
            .withColumn("replicas", F.coalesce("replicas", F.lit(0)).cast("long"))
            .withColumn("stored_bytes", F.coalesce("stored_bytes", F.lit(0)).cast("long"))
            .withColumn("fill", F.col("stored_bytes") / F.col("capacity_bytes")))
-    # One row per host: a global window over this table is bounded by the node count.
-    whole = Window.partitionBy()
-    serving = ~F.col("decommissioned")
-    cluster = (F.sum(F.when(serving, F.col("stored_bytes"))).over(whole)
-               / F.sum(F.when(serving, F.col("capacity_bytes"))).over(whole))
+    t = materialize(t, "datanode-usage")
+    cluster = F.lit(t.where(~F.col("decommissioned")).agg(F.sum("stored_bytes") / F.sum("capacity_bytes")).first()[0]).cast("double")
     return t.select("host_id", "rack", "replicas", "stored_bytes", "fill",
                     (F.col("fill") - cluster).alias("deviation"))
 
@@ -325,7 +322,7 @@ def latest_beats_per_host(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
 
 
 def containers_with_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Containers enriched with host name and rack; the host table is broadcast."""
+    """Containers enriched with host name and rack."""
     c = read_table(spark, data_dir, "yarn_containers")
     h = hosts(spark, data_dir).select("host_id", "hostname", "rack")
     return c.join(h, "host_id", "left").select(

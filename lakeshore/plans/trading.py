@@ -320,18 +320,10 @@ def rolling_trade_average(spark: SparkSession, data_dir: str, n: int = 20) -> Da
 
 
 def rolling_five_minute_volume(spark: SparkSession, data_dir: str, span_s: int = 300) -> DataFrame:
-    """Volume and trade count of the symbol over [trade_ts - 5 min, trade_ts].
-
-    Rows are bucketed by 5-minute spans and copied once into the following bucket,
-    so a range window over (symbol, bucket) is complete; tasks are bounded by the
-    trades of one symbol in ten minutes.
-    """
+    """Volume and trade count of the symbol over [trade_ts - 5 min, trade_ts]."""
     t = load_clean_ticks(spark, data_dir).select("venue", "tick_id", "symbol", "trade_ts", "qty")
-    b = seq.time_context_buckets(t, ["symbol"], "trade_ts", span_s).withColumn("_us", F.unix_micros("trade_ts"))
-    w = Window.partitionBy("symbol", "_tb").orderBy("_us").rangeBetween(-span_s * 1_000_000, 0)
-    out = b.select("*", F.sum("qty").over(w).cast(SUM_TYPE).alias("vol_5m"),
-                   F.count(F.lit(1)).over(w).alias("n_5m"))
-    return out.filter(F.col("_own")).select("venue", "tick_id", "symbol", "trade_ts", "vol_5m", "n_5m")
+    return seq.trailing_totals(t, ["symbol"], ["venue", "tick_id"], "trade_ts", "qty", span_s).select(
+        "venue", "tick_id", "symbol", "trade_ts", F.col("_total").cast(SUM_TYPE).alias("vol_5m"), F.col("_rows").alias("n_5m"))
 
 
 def ticks_sorted_by_symbol(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:

@@ -65,6 +65,11 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20) -
     return max(8, -(-input_bytes // partition_bytes))
 
 
+def planned_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size; for a plain scan, the bytes of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint directory, setting a local one only in local mode.
 

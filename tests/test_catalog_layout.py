@@ -95,6 +95,12 @@ def test_replace_where_rejects_foreign_day(spark, small):
 def test_zorder_keeps_rows_and_narrows_files(spark, small):
     out = processed.processed_zorder(spark, small, files=4)
     assert out.count() == ingest.load_clean_ticks(spark, small).count()
+    width = lambda c: F.max(c) - F.min(c)
+    spans = [width(F.unix_micros("trade_ts")).alias("times"), width("account_id").alias("accounts")]
+    whole, files = out.agg(*spans).first(), out.groupBy("_metadata.file_path").agg(*spans).collect()
+    assert len(files) == 4
+    # Each file covers one quarter of the plane of accounts and times.
+    assert all(f.times * f.accounts < 0.6 * whole.times * whole.accounts for f in files)
 
 
 def test_backup_never_overwrites_and_restore_verifies(spark, small):

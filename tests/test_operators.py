@@ -19,6 +19,7 @@ from lakeshore.operators import changes as ch
 from lakeshore.operators import sequence as seq
 from lakeshore.operators.dedup import pick_per_key
 from lakeshore.operators.joins import asof_join, interval_join
+from lakeshore.operators.layout import value_ranks
 from lakeshore.operators.quantiles import exact_quantiles, monotone_bucket, weighted_median
 from lakeshore.operators.topk import top_k_per_group
 
@@ -109,6 +110,20 @@ def test_time_context_buckets_equal_range_window(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_trailing_totals_equal_range_window(spark):
+    df = _trades(spark)
+    got = seq.trailing_totals(df, ["symbol"], ["venue", "tick_id"], "trade_ts", "price", 60)
+    plain = Window.partitionBy("symbol").orderBy(F.unix_micros("trade_ts")).rangeBetween(-60_000_000, 0)
+    want = df.select("venue", "tick_id", F.sum("price").over(plain), F.count(F.lit(1)).over(plain))
+    assert sorted(got.select("venue", "tick_id", "_total", "_rows").collect()) == sorted(want.collect())
+
+
+def test_value_ranks_follow_the_order_over_all_tasks(spark):
+    df = spark.range(5000).select(F.when(F.col("id") % 7 > 0, F.sha2(F.col("id").cast("string"), 256)).alias("name"))
+    ranked = value_ranks(df.union(df), "name").where("name is not null").orderBy("name").collect()
+    assert [r["_rank"] for r in ranked] == list(range(1, len(ranked) + 1))  # null comes first
+
+
 def test_top_k_per_group_brute_force(spark):
     rnd = random.Random(11)
     rows = [(rnd.choice("ab"), i, rnd.randint(0, 20)) for i in range(200)]
