@@ -5,8 +5,8 @@ reduced to slots (a run of alike siblings is one slot), and the trees of a host
 aligned by simple tree matching into one template that knows, per slot, in how many pages
 it occurs, how much text it holds and whether that text is always the same.  Constant
 slots are template; varying ones hold content.  From the root, the wrapper follows the
-container that holds most of the varying text, down to the one where it is spread over
-many blocks: that is where the host keeps its articles.
+container that holds all of the varying text, down to the one where other text stands
+beside it: that is where the host keeps its articles.
 
 A page's text is that of its own element at that place, without menus, forms, comments
 and other parts that their tag or class names as such.  A page without the place, as one
@@ -199,19 +199,19 @@ def merge(one: list, other: list) -> list:
 
 
 def _varying(slot: list) -> int:
-    """Characters of text below a slot, less those that are the same in all pages."""
-    if not slot[5]:
-        return 0 if slot[4] is not None and slot[1] >= _CONSTANT_PAGES and not slot[2] else slot[3]
-    return slot[3] - sum(s[3] - _varying(s) for s in slot[5])
+    """Characters of text in and below a slot, less those that are the same in all pages."""
+    constant = slot[4] is not None and slot[1] >= _CONSTANT_PAGES and not slot[2]
+    return (0 if constant else slot[3] - sum(s[3] for s in slot[5])) + sum(map(_varying, slot[5]))
 
 
 def place(template: list) -> list[str]:
-    """Keys that lead from the root to the element that holds the content."""
+    """Keys that lead from the root to the element that holds the content: the innermost
+    container with all of the varying text."""
     path, slot = [], template
     while True:
         inside = [(_varying(s), s) for s in slot[5] if s[0].split(".")[0] in CONTAINERS and not s[2]]
         most, following = max(inside, key=lambda s: s[0], default=(0, None))
-        if following is None or most * 2 <= _varying(slot) or not most:
+        if following is None or most < _varying(slot) or not most:
             return path
         path.append(following[0])
         slot = following

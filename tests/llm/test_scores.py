@@ -147,3 +147,21 @@ def test_pages_of_a_host_that_are_all_alike_keep_their_text(spark):
     page = "<html><body><nav>menu</nav><div><h1>Head</h1><p>One text.</p></div><footer>end</footer></body></html>"
     pages = spark.range(20).selectExpr("id page_id", "concat('http://same.example/', id) url").withColumn("html", F.lit(page))
     assert {r.text for r in html_text.extract_main_text(pages).collect()} == {"Head\nOne text."}
+
+
+def page_texts(spark, pages: list[str]) -> list[str]:
+    """Main texts of pages of one host, in their order."""
+    ship_package(spark)
+    rows = [(i, f"https://one.example/{i}", html) for i, html in enumerate(pages)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+@pytest.mark.parametrize("article, text", [
+    ("<h1>Title {0}</h1><p>Lead {0}</p><div class=body><p>First long paragraph {0}</p><p>Second long paragraph {0}</p></div>",
+     "Title {0}\nLead {0}\nFirst long paragraph {0}\nSecond long paragraph {0}"),
+    ("<section class=a><p>The larger section of page {0}</p></section><section class=b><p>The smaller one {0}</p></section>",
+     "The larger section of page {0}\nThe smaller one {0}")])
+def test_text_beside_the_largest_container_stays(spark, article, text):
+    pages = [f"<body><nav>menu</nav><div>All rights reserved</div><article>{article.format(i)}</article></body>" for i in range(10, 30)]
+    assert page_texts(spark, pages) == [text.format(i) for i in range(10, 30)]
