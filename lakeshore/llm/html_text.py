@@ -4,13 +4,15 @@ Pages of one host are filled-in copies of a few templates.  Each page's DOM tree
 reduced to slots (a run of alike siblings is one slot), and the trees of a host are
 aligned by simple tree matching into one template that knows, per slot, in how many pages
 it occurs, how much text it holds and whether that text is always the same.  Constant
-slots are template; varying ones hold content.  From the root, the wrapper follows the
-container that holds all of the varying text, down to the one where other text stands
-beside it: that is where the host keeps its articles.
+slots are template; varying ones hold content.  From the root, the wrapper follows the container that holds all of the varying
+text, down to the one where other text stands beside it: that is where the host keeps its
+articles.
 
 A page's text is that of its own element at that place, without menus, forms, comments
-and other parts that their tag or class names as such.  A page without the place, as one
-with a layout of its own, is aligned with itself only.
+and other parts that their tag or class names as such.  Such a name can also stand on the
+frame of a whole page ("has-sidebar"), so a container or form is only left out if it has
+less varying text than the rest.  A page without text at the place, as one with a layout of
+its own, is aligned with itself only.
 
 Templates are built over all pages of a host: each task aligns its own pages, and only
 templates, whose size does not depend on the number of pages, are shuffled and merged, in
@@ -26,7 +28,8 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -41,7 +44,7 @@ BLOCKS = frozenset("address article aside blockquote body center dd details div
                    "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = frozenset("article body center div html main section table tbody td tr".split())
 #: Elements, and words in a class or id, that mark what is not part of an article.
-NOT_TEXT = frozenset("aside button datalist dialog footer form head header iframe nav noscript object script select style "
+NOT_TEXT = frozenset("aside button datalist dialog footer head header iframe nav noscript object script select style "
                      "svg template textarea".split())
 NOT_TEXT_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                            "cookies footer header menu modal nav navbar navigation newsletter notice popup promo related share "
@@ -52,13 +55,27 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _DEEPEST = 60
 #: Pages that must agree before a text counts as part of the template.
 _CONSTANT_PAGES = 8
+#: Elements that hold the article whatever they are called.
+_ALWAYS_READ = frozenset("html body main article".split())
+
+
+@lru_cache(1 << 16)
+def _named(key: str) -> bool:
+    """Whether an element's tag or names say that it is no part of an article."""
+    tag, _, names = key.partition(".")
+    return tag == "form" or tag not in _ALWAYS_READ and not NOT_TEXT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 class Element:
-    __slots__ = ("tag", "key", "skip", "children")
+    """``skip``: never read; ``closed``: read only where the template shows that it holds the content."""
 
-    def __init__(self, tag: str, key: str = "", skip: bool = False):
-        self.tag, self.key, self.skip, self.children = tag, key or tag, skip, []
+    __slots__ = ("tag", "key", "skip", "closed", "children")
+
+    def __init__(self, tag: str, key: str = ""):
+        self.tag, self.key, self.children = tag, key or tag, []
+        named = _named(self.key)
+        self.closed = named and (tag in CONTAINERS or tag == "form")
+        self.skip = tag in NOT_TEXT or named and not self.closed
 
 
 class _Tree(HTMLParser):
@@ -83,8 +100,8 @@ class _Tree(HTMLParser):
         if tag in _ENDS:
             self._close(_ENDS[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
         names = " ".join(v for k, v in attrs if k in ("class", "id") and v).lower()
-        skip = tag in NOT_TEXT or bool(names) and not NOT_TEXT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        element = Element(tag, f"{tag}.{names}" if names else tag, skip)
+        # A page has one html and one body, often with the page's own number among their names.
+        element = Element(tag, f"{tag}.{names}" if names and tag not in ("html", "body") else tag)
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < _DEEPEST:
             self.open.append(element)
@@ -103,9 +120,10 @@ def parse(html: str | None) -> Element:
     return tree.root
 
 
-def blocks(element: Element, template: frozenset[tuple[str, int]] = frozenset()) -> list[str]:
+def blocks(element: Element, template: frozenset[tuple[str, int]] = frozenset(), opened: Collection[str] = ()) -> list[str]:
     """Texts of an element's blocks in page order, white space turned into single spaces;
-    ``template`` has the keys and checksums of blocks to leave out."""
+    ``template`` has the keys and checksums of blocks to leave out, ``opened`` the keys of
+    closed elements to read."""
     out: list[str] = []
     parts: list[str] = []
 
@@ -121,7 +139,7 @@ def blocks(element: Element, template: frozenset[tuple[str, int]] = frozenset())
                 parts.append(child)
             elif child.tag == "br":
                 parts.append(" ")
-            elif not child.skip:
+            elif not child.skip and (not child.closed or child.key in opened):
                 if child.tag in BLOCKS:
                     end(node.key)
                     walk(child)
@@ -198,10 +216,39 @@ def merge(one: list, other: list) -> list:
     return [one[0], one[1] + other[1], one[2] or other[2], one[3] + other[3], one[4] if one[4] == other[4] else None, inside]
 
 
+def _constant(slot: list) -> bool:
+    """Whether a slot's own text is part of the template."""
+    return slot[4] is not None and not slot[2] and slot[1] >= _CONSTANT_PAGES
+
+
 def _varying(slot: list) -> int:
-    """Characters of text in and below a slot, less those that are the same in all pages."""
-    constant = slot[4] is not None and slot[1] >= _CONSTANT_PAGES and not slot[2]
-    return (0 if constant else slot[3] - sum(s[3] for s in slot[5])) + sum(map(_varying, slot[5]))
+    """Characters of text in and below a slot, less those that are template."""
+    own = 0 if _constant(slot) else slot[3] - sum(s[3] for s in slot[5])
+    return own + sum(_varying(s) for s in slot[5])
+
+
+def _closed(slot: list, opened: Collection[str]) -> bool:
+    return _named(slot[0]) and slot[0] not in opened
+
+
+def without_closed(slot: list, opened: Collection[str]) -> list:
+    """The template without the slots of closed elements and their text."""
+    inside = [without_closed(s, opened) for s in slot[5] if not _closed(s, opened)]
+    return [*slot[:3], slot[3] - sum(s[3] for s in slot[5]) + sum(s[3] for s in inside), slot[4], inside]
+
+
+def to_open(template: list) -> list[str]:
+    """Keys of closed elements that hold more varying text than all that is read without them."""
+    opened: list[str] = []
+    while True:
+        pending, closed = [template], []
+        while pending:
+            for slot in pending.pop()[5]:
+                (closed if _closed(slot, opened) else pending).append(slot)
+        most, key = max(((_varying(s), s[0]) for s in closed), default=(0, ""))
+        if most <= _varying(without_closed(template, opened)):
+            return opened
+        opened.append(key)
 
 
 def place(template: list) -> list[str]:
@@ -209,7 +256,7 @@ def place(template: list) -> list[str]:
     container with all of the varying text."""
     path, slot = [], template
     while True:
-        inside = [(_varying(s), s) for s in slot[5] if s[0].split(".")[0] in CONTAINERS and not s[2]]
+        inside = [(_varying(s), s) for s in slot[5] if s[0].split(".")[0] in CONTAINERS | {"form"} and not s[2]]
         most, following = max(inside, key=lambda s: s[0], default=(0, None))
         if following is None or most < _varying(slot) or not most:
             return path
@@ -218,45 +265,49 @@ def place(template: list) -> list[str]:
 
 
 def constants(template: list, path: list[str]) -> list[tuple[str, int]]:
-    """Blocks at the content's place whose text is the same in all pages."""
+    """Blocks at the content's place whose text is the same in most pages."""
     slot = template
     for key in path:
         slot = next(s for s in slot[5] if s[0] == key)
     pending, out = list(slot[5]), []
     while pending:
         slot = pending.pop()
-        if slot[4] and slot[1] >= _CONSTANT_PAGES and not slot[2] and not slot[5]:
+        if slot[4] and not slot[5] and _constant(slot):
             out.append((slot[0], slot[4]))
         pending += slot[5]
     return out
 
 
-def main_text(html: str | None, path: list[str] | None, template: frozenset[tuple[str, int]]) -> str:
-    """A page's text at a place, or, if it has no such place or None is given, at its own."""
+def main_text(html: str | None, path: list[str] | None, template: frozenset[tuple[str, int]], opened: Collection[str] = ()) -> str:
+    """A page's text at a place, or, if it has none there or None is given, at its own."""
     root = parse(html)
 
-    def follow(keys: list[str]) -> list[Element]:
+    def text(keys: list[str], opened: Collection[str]) -> str:
         found = [root]
         for key in keys:
-            found = [c for e in found for c in _below(e) if c.key == key]
-        return found
+            found = [c for e in found for c in _below(e, opened) if c.key == key]
+        return "\n".join(text for element in found for text in blocks(element, template, opened))
 
-    found = path is not None and follow(path) or follow(place(slots(root)))
-    return "\n".join(text for element in found for text in blocks(element, template))
+    shared = text(path, opened) if path is not None else ""
+    if shared:
+        return shared
+    own = slots(root)
+    opened = to_open(own)
+    return text(place(without_closed(own, opened)), opened)
 
 
-def _below(element: Element) -> Iterator[Element]:
+def _below(element: Element, opened: Collection[str]) -> Iterator[Element]:
     """The nearest block elements below an element, skipped parts left out."""
     for child in element.children:
-        if isinstance(child, Element) and not child.skip:
+        if isinstance(child, Element) and not child.skip and (not child.closed or child.key in opened):
             if child.tag in BLOCKS:
                 yield child
             else:
-                yield from _below(child)
+                yield from _below(child, opened)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, path, constants`` (both JSON), one row per host of ``pages`` (``host, html``)."""
+    """``host, path, constants, opened`` (all but the host JSON), one row per host of ``pages`` (``host, html``)."""
     kind = "host string, template string"
 
     def joined(templates: Iterator[list]) -> str:
@@ -279,14 +330,17 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     def describe(group: pd.DataFrame) -> pd.DataFrame:
         template = json.loads(joined(map(json.loads, sorted(group["template"]))))
+        opened = to_open(template)
+        template = without_closed(template, opened)
         # Where all pages are alike, nothing tells template from content: each is read by itself.
         path = place(template) if _varying(template) else None
         same = constants(template, path) if path is not None else []
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "path": [json.dumps(path)], "constants": [json.dumps(same)]})
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "path": [json.dumps(path)], "constants": [json.dumps(same)],
+                             "opened": [json.dumps(opened)]})
 
     parts = pages.where("html is not null").mapInPandas(build, kind)
     some = parts.groupBy("host", F.pmod(F.xxhash64("template"), F.lit(64)).alias("part")).applyInPandas(combine, kind)
-    return some.groupBy("host").applyInPandas(describe, "host string, path string, constants string")
+    return some.groupBy("host").applyInPandas(describe, "host string, path string, constants string, opened string")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -296,15 +350,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates = materialize(host_templates(named.select("host", "html")), "page-templates")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, tuple[list[str] | None, frozenset[tuple[str, int]]]] = {}
+        known: dict[str, tuple[list[str] | None, frozenset[tuple[str, int]], list[str]]] = {}
         for batch in filter(len, batches):
             texts = []
-            for name, html, path, same in zip(batch["host"], batch["html"], batch["path"], batch["constants"]):
+            for name, html, path, same, opened in zip(*(batch[c] for c in ("host", "html", "path", "constants", "opened"))):
                 if name not in known:
-                    known[name] = (json.loads(path or "[]"), frozenset(map(tuple, json.loads(same or "[]"))))
+                    known[name] = (json.loads(path or "[]"), frozenset(map(tuple, json.loads(same or "[]"))), json.loads(opened or "[]"))
                 texts.append(main_text(html, *known[name]) if html else "")
             yield pd.DataFrame({"page_id": batch["page_id"].tolist(), "url": batch["url"].tolist(), "text": texts, "n_chars": list(map(len, texts))})
 
-    return named.join(templates, "host", "left").select("page_id", "url", "html", "host", "path", "constants") \
+    return named.join(templates, "host", "left").select("page_id", "url", "html", "host", "path", "constants", "opened") \
         .mapInPandas(extract, "page_id string, url string, text string, n_chars long") \
         .withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))

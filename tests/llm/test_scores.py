@@ -165,3 +165,12 @@ def page_texts(spark, pages: list[str]) -> list[str]:
 def test_text_beside_the_largest_container_stays(spark, article, text):
     pages = [f"<body><nav>menu</nav><div>All rights reserved</div><article>{article.format(i)}</article></body>" for i in range(10, 30)]
     assert page_texts(spark, pages) == [text.format(i) for i in range(10, 30)]
+
+
+@pytest.mark.parametrize("frame", [
+    "<body class='single has-sidebar postid-{0}'>{1}</body>", "<body><div class='content no-sidebar'>{1}</div></body>",
+    "<body><form action=/>{1}</form></body>", "<body><main id=nav-main><article class=share>{1}</article></main></body>"])
+def test_frames_named_after_a_side_part_are_read(spark, frame):
+    inside = "<h1>Title {0}</h1><p>Text of page {0}</p><div class=sidebar>Seen {0}</div><form class=search>Search {0}</form>"
+    pages = [frame.format(i, inside.format(i)) for i in range(10, 30)]
+    assert page_texts(spark, pages) == [f"Title {i}\nText of page {i}" for i in range(10, 30)]
