@@ -3,8 +3,9 @@
 Pages of one host are filled-in copies of a few templates.  Each page's DOM tree is
 reduced to slots (a run of alike siblings is one slot), and the trees of a host are
 aligned by simple tree matching into one template that knows, per slot, in how many pages
-it occurs, how much text it holds and whether that text is always the same.  Constant
-slots are template; varying ones hold content.  From the root, the wrapper follows the container that holds all of the varying
+it occurs, how much text it holds and whether that text is always the same.  Slots
+that are constant over at least half of the host's pages are template; the others hold
+content.  From the root, the wrapper follows the container that holds all of the varying
 text, down to the one where other text stands beside it: that is where the host keeps its
 articles.
 
@@ -12,7 +13,7 @@ A page's text is that of its own element at that place, without menus, forms, co
 and other parts that their tag or class names as such.  Such a name can also stand on the
 frame of a whole page ("has-sidebar"), so a container or form is only left out if it has
 less varying text than the rest.  A page without text at the place, as one with a layout of
-its own, is aligned with itself only.
+its own, is aligned with itself only.  Pages of a host with equal text count as one.
 
 Templates are built over all pages of a host: each task aligns its own pages, and only
 templates, whose size does not depend on the number of pages, are shuffled and merged, in
@@ -30,6 +31,7 @@ import re
 import zlib
 from collections.abc import Collection, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -53,7 +55,7 @@ NOT_TEXT_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrum
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
 _DEEPEST = 60
-#: Pages that must agree before a text counts as part of the template.
+#: Pages that must agree before a text counts as part of the template; at least half of the host's pages must, too.
 _CONSTANT_PAGES = 8
 #: Elements that hold the article whatever they are called.
 _ALWAYS_READ = frozenset("html body main article".split())
@@ -168,8 +170,8 @@ def slots(element: Element) -> list:
                 if child.tag not in BLOCKS:
                     add(child)
                 elif inside and inside[-1][0] == child.key:
-                    inside[-1] = merge(inside[-1], slots(child))
-                    inside[-1][1:3] = [1, True]
+                    inside[-1] = _one_page(merge(inside[-1], slots(child)))
+                    inside[-1][2] = True
                 else:
                     inside.append(slots(child))
 
@@ -178,6 +180,14 @@ def slots(element: Element) -> list:
     return [element.key, 1, False, len(text) + sum(s[3] for s in inside), zlib.crc32(text.encode("utf-8", "replace")), inside]
 
 
+def _one_page(slot: list) -> list:
+    """The slot, which alike siblings of one page share, counted as one page all the way down."""
+    slot[1] = 1
+    for inside in slot[5]:
+        _one_page(inside)
+    return slot
+
+
 def matching(one: list[list], other: list[list]) -> list[tuple[int, int]]:
     """Pairs of child slots in the largest order-keeping match (simple tree matching)."""
     if [s[0] for s in one] == [s[0] for s in other]:
@@ -216,15 +226,15 @@ def merge(one: list, other: list) -> list:
     return [one[0], one[1] + other[1], one[2] or other[2], one[3] + other[3], one[4] if one[4] == other[4] else None, inside]
 
 
-def _constant(slot: list) -> bool:
-    """Whether a slot's own text is part of the template."""
-    return slot[4] is not None and not slot[2] and slot[1] >= _CONSTANT_PAGES
+def _constant(slot: list, pages: int) -> bool:
+    """Whether a slot's own text is part of the template of a host with so many pages."""
+    return slot[4] is not None and not slot[2] and slot[1] >= max(_CONSTANT_PAGES, pages / 2)
 
 
-def _varying(slot: list) -> int:
+def _varying(slot: list, pages: int) -> int:
     """Characters of text in and below a slot, less those that are template."""
-    own = 0 if _constant(slot) else slot[3] - sum(s[3] for s in slot[5])
-    return own + sum(_varying(s) for s in slot[5])
+    own = 0 if _constant(slot, pages) else slot[3] - sum(s[3] for s in slot[5])
+    return own + sum(_varying(s, pages) for s in slot[5])
 
 
 def _closed(slot: list, opened: Collection[str]) -> bool:
@@ -245,8 +255,8 @@ def to_open(template: list) -> list[str]:
         while pending:
             for slot in pending.pop()[5]:
                 (closed if _closed(slot, opened) else pending).append(slot)
-        most, key = max(((_varying(s), s[0]) for s in closed), default=(0, ""))
-        if most <= _varying(without_closed(template, opened)):
+        most, key = max(((_varying(s, template[1]), s[0]) for s in closed), default=(0, ""))
+        if most <= _varying(without_closed(template, opened), template[1]):
             return opened
         opened.append(key)
 
@@ -254,11 +264,11 @@ def to_open(template: list) -> list[str]:
 def place(template: list) -> list[str]:
     """Keys that lead from the root to the element that holds the content: the innermost
     container with all of the varying text."""
-    path, slot = [], template
+    path, slot, pages = [], template, template[1]
     while True:
-        inside = [(_varying(s), s) for s in slot[5] if s[0].split(".")[0] in CONTAINERS | {"form"} and not s[2]]
+        inside = [(_varying(s, pages), s) for s in slot[5] if s[0].split(".")[0] in CONTAINERS | {"form"} and not s[2]]
         most, following = max(inside, key=lambda s: s[0], default=(0, None))
-        if following is None or most < _varying(slot) or not most:
+        if following is None or most < _varying(slot, pages) or not most:
             return path
         path.append(following[0])
         slot = following
@@ -266,13 +276,13 @@ def place(template: list) -> list[str]:
 
 def constants(template: list, path: list[str]) -> list[tuple[str, int]]:
     """Blocks at the content's place whose text is the same in most pages."""
-    slot = template
+    slot, pages = template, template[1]
     for key in path:
         slot = next(s for s in slot[5] if s[0] == key)
     pending, out = list(slot[5]), []
     while pending:
         slot = pending.pop()
-        if slot[4] and not slot[5] and _constant(slot):
+        if slot[4] and not slot[5] and _constant(slot, pages):
             out.append((slot[0], slot[4]))
         pending += slot[5]
     return out
@@ -306,6 +316,19 @@ def _below(element: Element, opened: Collection[str]) -> Iterator[Element]:
                 yield from _below(child, opened)
 
 
+def _content(root: Element) -> str:
+    """A hash of all text that a page could give."""
+    every = {key for key in _keys(root) if _named(key)}
+    return blake2b("\n".join(blocks(root, opened=every)).encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
+def _keys(element: Element) -> Iterator[str]:
+    for child in element.children:
+        if isinstance(child, Element):
+            yield child.key
+            yield from _keys(child)
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host, path, constants, opened`` (all but the host JSON), one row per host of ``pages`` (``host, html``)."""
     kind = "host string, template string"
@@ -316,11 +339,17 @@ def host_templates(pages: DataFrame) -> DataFrame:
             whole = merge(whole, template)
         return json.dumps(whole)
 
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            roots = list(map(parse, batch["html"]))
+            yield pd.DataFrame({"host": batch["host"], "content": list(map(_content, roots)),
+                                "template": [json.dumps(slots(root)) for root in roots]})
+
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own: dict[str, list] = {}
         for batch in batches:
-            for host, html in zip(batch["host"], batch["html"]):
-                page = slots(parse(html))
+            for host, template in zip(batch["host"], batch["template"]):
+                page = json.loads(template)
                 own[host] = merge(own[host], page) if host in own else page
         if own:  # a task without pages returns nothing
             yield pd.DataFrame({"host": list(own), "template": [json.dumps(t) for t in own.values()]})
@@ -333,12 +362,15 @@ def host_templates(pages: DataFrame) -> DataFrame:
         opened = to_open(template)
         template = without_closed(template, opened)
         # Where all pages are alike, nothing tells template from content: each is read by itself.
-        path = place(template) if _varying(template) else None
+        path = place(template) if _varying(template, template[1]) else None
         same = constants(template, path) if path is not None else []
         return pd.DataFrame({"host": [group["host"].iloc[0]], "path": [json.dumps(path)], "constants": [json.dumps(same)],
                              "opened": [json.dumps(opened)]})
 
-    parts = pages.where("html is not null").mapInPandas(build, kind)
+    # Copies of a page are told by their text and count once, so that they cannot pass for a template.
+    unlike = pages.where("html is not null").mapInPandas(single, "host string, content string, template string") \
+        .groupBy("host", "content").agg(F.min("template").alias("template"))
+    parts = unlike.select("host", "template").mapInPandas(build, kind)
     some = parts.groupBy("host", F.pmod(F.xxhash64("template"), F.lit(64)).alias("part")).applyInPandas(combine, kind)
     return some.groupBy("host").applyInPandas(describe, "host string, path string, constants string, opened string")
 

@@ -174,3 +174,10 @@ def test_frames_named_after_a_side_part_are_read(spark, frame):
     inside = "<h1>Title {0}</h1><p>Text of page {0}</p><div class=sidebar>Seen {0}</div><form class=search>Search {0}</form>"
     pages = [frame.format(i, inside.format(i)) for i in range(10, 30)]
     assert page_texts(spark, pages) == [f"Title {i}\nText of page {i}" for i in range(10, 30)]
+
+
+@pytest.mark.parametrize("others", [60, 4])
+def test_an_article_at_many_addresses_is_no_template(spark, others):
+    pages = [f"<body><article><h1>Title {i}</h1><p>Text {i}</p></article></body>" for i in range(others)]
+    copy = "<body><article><h1>Copied</h1><p>Lead</p><h2>Own heading</h2><div><p>Own text</p></div></article></body>"
+    assert page_texts(spark, pages + [copy] * 12)[others:] == ["Copied\nLead\nOwn heading\nOwn text"] * 12
