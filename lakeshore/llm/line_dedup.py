@@ -1,16 +1,16 @@
 """Removal of passages that a document shares, line for line, with an earlier one.
 
-Lines are hashed; a line held by several documents points each later one at the first
-document that holds it, so a line in a million documents gives a million links and no
-pairs.  Each later document is then aligned with every first holder by patience diff:
-lines that are unique in both are matched along the longest run that keeps their order,
-then repeated lines are matched between those anchors.  A maximal run of aligned lines
-is a common block, deleted when it has at least ``min_words`` words.  A line is rare
-enough to prove copying only as part of such a block: short formulas that many texts
-use (greetings, licence lines) are left alone.
+A common block is a run of lines, contiguous in both documents, with at least ``min_words``
+words.  Every such block is covered by the shortest runs with that many words that start or
+end at each of its lines, so each document gives two short runs per line, and a run that an
+earlier document holds too is deleted.  All earlier documents count, in whatever order they
+hold their passages, and a run in a million documents gives a million rows and no pairs.
+A line is rare enough to prove copying only as part of such a block: short formulas that
+many texts use (greetings, licence lines) are left alone.
 
 Defined results: "later" means a larger ``doc_id``; null ids come last.  Blank lines
-neither match nor break a block and stay.  Rows repeated with the same id and text count
+neither match nor break a block and stay.  The k-th copy of a run in one document needs a
+k-th copy in an earlier one, so what a text repeats more often is its own.  Rows repeated with the same id and text count
 as one document and get the same result.  A document whose every line goes keeps an
 empty text; null texts stay null.
 """
@@ -18,9 +18,11 @@ empty text; null texts stay null.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,23 +70,26 @@ def align(matches: list[tuple[int, int, bool]]) -> list[int]:
     return aligned
 
 
-def common_blocks(here: np.ndarray, holder: np.ndarray, there: np.ndarray, unique: np.ndarray,
-                  words: np.ndarray, min_words: int) -> list[int]:
-    """Lines to delete: those of aligned runs with at least ``min_words`` words."""
-    order = np.lexsort((here, holder))
-    cuts = np.flatnonzero(np.diff(holder[order])) + 1
-    aligned: set[int] = set()
-    for part in np.split(order, cuts):
-        aligned.update(align(list(zip(here[part].tolist(), there[part].tolist(), unique[part].tolist()))))
-    if not aligned:
-        return []
-    lines = np.array(sorted(aligned))
-    length = dict(zip(here.tolist(), words.tolist()))
-    out: list[int] = []
-    for run in np.split(lines, np.flatnonzero(np.diff(lines) > 1) + 1):
-        if sum(length[i] for i in run.tolist()) >= min_words:
-            out += run.tolist()
-    return out
+_ODD = 0x9E3779B97F4A7C15
+
+
+def shortest_runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, copy number, first line and line after the last of each shortest run with ``min_words``
+    words; ``lines`` has the hashes of a document's lines and ``words`` their numbers of words."""
+    before, number = np.concatenate([[0], np.cumsum(words, dtype=np.int64)]), np.arange(len(words), dtype=np.int64)
+    end = np.searchsorted(before, before[:-1] + min_words)
+    start = np.searchsorted(before, before[1:] - min_words, side="right") - 1
+    runs = np.unique(np.concatenate([(number << 32 | end)[end <= len(words)], (start << 32 | number + 1)[start >= 0]]))
+    start, end = runs >> 32, runs & 0xFFFFFFFF
+    # Sums of hashes times powers of an odd number, shifted to the run's start, depend on its lines and their order only.
+    powers, back = (np.cumprod(np.array([1, *[odd] * len(words)], np.uint64), dtype=np.uint64) for odd in (_ODD, pow(_ODD, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.view(np.uint64) * powers[:-1], dtype=np.uint64)])
+    run = ((sums[end] - sums[start]) * back[start] + powers[end - start]).view(np.int64)
+    order = np.argsort(run, kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], np.diff(run[order]) != 0])) if len(run) else order
+    copy = np.empty(len(run), np.int64)
+    copy[order] = np.arange(len(run)) - np.repeat(first, np.diff(np.append(first, len(run))))
+    return run, copy, start, end
 
 
 def _without(text: str, deleted) -> str:
@@ -104,27 +109,27 @@ def repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     non-blank lines to delete; ``content`` is a hash that tells texts under one id apart."""
     line = F.filter(F.split("text", "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\r\x0b\x0c"))) > 0)
     doc = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")).alias("doc")
-    lines = docs.select(doc, F.posexplode(line).alias("at", "line")).select(
-        "doc", "at", F.xxhash64("line").alias("line"), F.regexp_count("line", F.lit(r"\S+")).alias("words"))
-    held = lines.groupBy("doc", "line").agg(F.sort_array(F.collect_set("at")).alias("ats"), F.first("words").alias("words"))
-    # The k-th copy of a line in one document matches the k-th copy in another.
-    copies = materialize(held.select("doc", "line", "words", F.size("ats").alias("held"),
-                                     F.posexplode("ats").alias("copy", "at")), "lines")
-    first = copies.groupBy("line", "copy").agg(F.min(F.struct("doc", "at", "held")).alias("first"), F.count("*").alias("docs")) \
-        .where("docs > 1").select("line", "copy", "first")
-    shared = copies.join(first, ["line", "copy"]).where(F.col("doc") != F.col("first.doc")).select(
-        "doc", F.struct("at", F.xxhash64("first.doc").alias("holder"), F.col("first.at").alias("there"),
-                        ((F.col("held") == 1) & (F.col("first.held") == 1)).alias("unique"), "words").alias("match"))
-
-    @F.pandas_udf("array<int>")
-    def blocks(at: pd.Series, holder: pd.Series, there: pd.Series, unique: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([common_blocks(*map(np.asarray, match), min_words)
-                          for match in zip(at, holder, there, unique, words)], dtype=object)
-
-    fields = [F.col(f"m.{f}") for f in ("at", "holder", "there", "unique", "words")]
-    possible = shared.groupBy("doc").agg(F.collect_list("match").alias("m"), F.sum("match.words").alias("words")) \
-        .where(F.col("words") >= min_words)
-    return possible.select("doc.doc_id", "doc.content", blocks(*fields).alias("deleted")).where(F.size("deleted") > 0)
+    lines = docs.select(doc, line.alias("lines")).select(
+        "doc", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"),
+        F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words")).where(F.size("lines") > 0)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, words = batch.column("lines"), batch.column("words")
+            found = [shortest_runs(hashes[i].values.to_numpy(), words[i].values.to_numpy(), min_words) for i in range(len(batch))]
+            if found:
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                yield pa.RecordBatch.from_arrays([batch.column("doc").take(owner), *(pa.array(np.concatenate(c)) for c in zip(*found))],
+                                                 ["doc", "run", "copy", "start", "end"])
+
+    kind = f"doc {lines.schema['doc'].dataType.simpleString()}, run long, copy long, start long, end long"
+    held = materialize(lines.mapInArrow(runs, kind), "line-runs")
+    first = held.groupBy("run", "copy").agg(F.min("doc").alias("first"), F.max("doc").alias("last")) \
+        .where("first != last").select("run", "copy", "first")
+    shared = held.join(first, ["run", "copy"]).where(F.col("doc") != F.col("first"))
+    spans = shared.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    inside = F.flatten(F.transform("spans", lambda s: F.sequence(s.start.cast("int"), s.end.cast("int") - 1)))
+    return spans.select("doc.doc_id", "doc.content", F.array_sort(F.array_distinct(inside)).alias("deleted"))
 
 
 def _join_deleted(docs: DataFrame, min_words: int) -> DataFrame:

@@ -95,7 +95,7 @@ def test_common_blocks_go_from_later_documents(spark):
     shared, second = passage("s"), passage("t", 12) + "\n" + passage("u", 12)
     rows = [
         (1, f"intro one\n{shared}\nend one\n{second}"),
-        (2, f"intro two\n{second}\n\nmiddle\n{shared}\n"),   # blocks in another order: the longer order is kept apart
+        (2, f"intro two\n{second}\n\nmiddle\n{shared}\n"),   # blocks in another order
         (3, f"All rights reserved.\n{shared}"), (4, "All rights reserved.\nown words"),
         (5, f"intro one\n{shared}\nend one\n{second}"), (6, None), (7, ""), (None, shared), (8, f"{shared}\n{shared}")]
     docs = spark.createDataFrame([(i, t, "kept") for i, t in rows], "doc_id long, text string, deleted string")
@@ -103,11 +103,34 @@ def test_common_blocks_go_from_later_documents(spark):
     assert got[1] == rows[0][1] and got[4] == rows[3][1] and got[6] is None and got[7] == ""
     assert got[3] == "All rights reserved." and got[5] == "" and got[None] == ""
     assert got[8] == shared  # its second copy is its own, not an earlier document's
-    # Patience diff keeps one order, so one of the two moved blocks stays.
-    assert got[2] in (f"intro two\n\nmiddle\n{shared}\n", f"intro two\n{second}\n\nmiddle\n")
+    assert got[2] == "intro two\n\nmiddle\n"
     assert line_dedup.drop_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_deleted_lines_are_those_of_common_blocks(spark):
+    draw = random.Random(8)
+    lines = [passage(f"l{i}x", draw.choice([1, 3, 8, 15, 25])) for i in range(40)]
+    texts = []
+    for _ in range(60):  # no line twice in a text, passages of earlier texts in any order
+        parts = [draw.sample(lines, draw.randint(1, 6))]
+        for earlier in draw.sample(texts, min(len(texts), 3)):
+            at = draw.randrange(len(earlier))
+            parts.append(earlier[at:at + draw.randint(1, 5)])
+        draw.shuffle(parts)
+        texts.append(list(dict.fromkeys(line for part in parts for line in part)))
+    expected = {}
+    for n, text in enumerate(texts):
+        gone = set()
+        for earlier in texts[:n]:
+            for i in range(len(text)):
+                for j in range(i + 1, len(text) + 1):
+                    if sum(len(x.split()) for x in text[i:j]) >= 20 and any(earlier[k:k + j - i] == text[i:j] for k in range(len(earlier))):
+                        gone.update(range(i, j))
+        expected[n] = "\n".join(x for i, x in enumerate(text) if i not in gone)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == expected
+
+
 def test_repeated_rows_get_one_result(spark):
     docs = spark.createDataFrame([(1, passage("a")), (2, passage("a")), (2, passage("a")), (2, "another text")], "doc_id long, text string")
     rows = sorted((r.doc_id, r.text, r.deleted_lines) for r in line_dedup.line_dedup_report(docs).collect())
