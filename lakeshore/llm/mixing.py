@@ -5,8 +5,9 @@ each document ``floor(e)`` certain copies; the rest of the target is a sample wi
 replacement whose documents have inclusion probability ``p = e - floor(e)``.  A document
 draws ``u`` from a hash of its id and is ranked by its random odds over its inclusion
 odds, ``(u / (1-u)) / (p / (1-p))``; the lowest ranks are taken until the words are used
-up, so the sample has a fixed size.  The last place goes to the document whose length
-fits the words that are left best.
+up, so the sample has a fixed size.  A document longer than the words that are left is
+passed over, and the walk goes on down the ranks until none fits; the shortest one left is
+added if that brings the source closer to its target.
 
 The cut between taken and left documents is found from a histogram of ranks per source
 and a look at the one bin it falls in, so no source is ever sorted or held as a whole.
@@ -17,6 +18,7 @@ repeated rows share one draw and are taken or left together; an empty table stay
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def _rank() -> Column:
 
 
 def _plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: certain copies, the last rank taken, and the rank of the filling document."""
+    """Per source: certain copies, the last rank taken, and the ranks of the filling documents."""
     plan = targets.withColumn("times", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)) \
         .withColumn("certain", F.floor(F.col("times") + 1e-9)) \
         .withColumn("p", F.greatest(F.col("times") - F.col("certain"), F.lit(0.0))) \
@@ -93,18 +95,37 @@ def _plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     cut = materialize(edge.alias("e").join(last.alias("l"), F.col("e.of").eqNullSafe(F.col("l.of")), "left").select(
         F.col("e.of").alias("of"), F.coalesce("last", F.col("edge") / F.lit(float(_BINS))).alias("last"),
         F.coalesce("taken", "before").alias("taken")), "mix-cuts")
-    gap = F.col("words") - F.col("taken")
-    filling = ranked.join(cut, F.col("source").eqNullSafe(F.col("of"))).where((F.col("rank") > F.col("last")) & (F.col("size") < 2 * gap)) \
-        .groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - gap), F.col("rank").alias("rank"))).alias("f")) \
-        .select(F.col("source").alias("of"), F.col("f.rank").alias("filling"))
+    # Of each length no more documents than fit the gap can fill it, so few are looked at, however large the source.
+    left = ranked.join(cut, F.col("source").eqNullSafe(F.col("of"))).where("rank > last") \
+        .groupBy("source", "rank").agg(F.sum("size").alias("size"), F.first(F.col("words") - F.col("taken")).alias("gap")).where("size < 2 * gap")
+    for part in ([F.pmod(F.xxhash64("rank"), F.lit(64))], []):
+        place = F.row_number().over(Window.partitionBy("source", "size", *part).orderBy("rank"))
+        left = left.withColumn("place", place).where(F.col("place") <= F.floor(F.col("gap") / F.col("size")) + 1).drop("place")
+    kind = targets.schema["source"].dataType.simpleString()
+    filling = left.groupBy("source").applyInPandas(_fill, f"of {kind}, filling array<double>")
     whole = plan.alias("p").join(cut.alias("c"), F.col("p.source").eqNullSafe(F.col("c.of")), "left") \
         .join(filling.alias("f"), F.col("p.source").eqNullSafe(F.col("f.of")), "left")
     return materialize(whole.select(F.col("p.source").alias("of"), "source_size", "target", "certain", "p",
                                     F.coalesce("last", F.lit(1.0)).alias("last"), "filling"), "mix-plan")
 
 
+def _fill(left: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a source that fill its gap, taken by rank as they fit."""
+    left = left.sort_values("rank")
+    gap, taken, shortest = left["gap"].iloc[0], [], None
+    for rank, size in zip(left["rank"].tolist(), left["size"].tolist()):
+        if size <= gap:
+            gap -= size
+            taken.append(rank)
+        elif shortest is None or size < shortest[0]:
+            shortest = size, rank
+    if shortest and shortest[0] < 2 * gap:
+        taken.append(shortest[1])
+    return pd.DataFrame({"of": [left["source"].iloc[0]], "filling": [taken]})
+
+
 def _copies() -> Column:
-    sampled = (F.col("p") > 0) & (F.col("size") > 0) & ((_rank() <= F.col("last")) | _rank().eqNullSafe(F.col("filling")))
+    sampled = (F.col("p") > 0) & (F.col("size") > 0) & ((_rank() <= F.col("last")) | F.coalesce(F.array_contains("filling", _rank()), F.lit(False)))
     return F.col("certain") + sampled.cast("long")
 
 

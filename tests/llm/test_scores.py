@@ -90,6 +90,15 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(docs.where("false")).count() == 0
 
 
+def test_one_dominating_text_leaves_no_gap(spark):
+    docs = spark.createDataFrame([(0, "w " * 50000, "s")] + [(i, "w " * 100, "s") for i in range(1, 1001)], "doc_id long, text string, source string")
+    # A seed with which the long text comes up after half of the short ones, when it no longer fits.
+    draws = spark.createDataFrame([(0, 50000)], "doc_id long, size long").select(*[mixing._draw(seed) for seed in range(60)]).first()
+    plan = mixing.mix_plan(docs, next(seed for seed, u in enumerate(draws) if 0.4 < u < 0.6), share=0.5)
+    taken, target = plan.select(F.sum(F.col("size") * F.col("copies")), F.max("target")).first()
+    assert target == 75000 and abs(taken - target) <= 50
+
+
 def plain_order_minhash(words: list[str], k: int = 5) -> set[tuple]:
     return {tuple(words[i:i + k]) for i in range(max(1, len(words) - k + 1))}
 
