@@ -33,6 +33,7 @@ from lakeshore.llm.labels import labelled_sample
 WINDOW, STRIDE, UNITS = 32, 24, 6
 _WORD = re.compile(r"[^\W\d_]+")
 _WINDOWS_AT_ONCE = 4096
+LONGEST_WORD = 200
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -43,6 +44,12 @@ def _letters(word: str) -> str:
     return "".join(_WORD.findall(word)).lower()
 
 
+def _pieces(word: str) -> list[str]:
+    """Parts of a run without spaces that are read as words; they share three letters, so that no 4-gram is lost."""
+    letters = _letters(word)
+    return [letters[i:i + LONGEST_WORD] for i in range(0, max(1, len(letters) - 3), LONGEST_WORD - 3)]
+
+
 def _grams(word: str) -> list[str]:
     marked = f"<{word}>"
     return [marked[i:i + 4] for i in range(max(1, len(marked) - 3))]
@@ -228,7 +235,7 @@ class TextScorer:
 
     def _number(self, word: str) -> int:
         # Words with equal inputs share a row, so the table stays small.
-        own = self.inputs.of(word[:200])
+        own = self.inputs.of(word)
         row = self._rows.get(own)
         if row is None:
             row = self._rows[own] = len(self._inputs)
@@ -239,7 +246,7 @@ class TextScorer:
     def windows(self, text: str | None) -> np.ndarray:
         """Word numbers of all windows of a text, at least one, filled up with 0."""
         known = self.numbers
-        words = (text or "").split()
+        words = [piece for word in (text or "").split() for piece in ((word,) if len(word) <= LONGEST_WORD else _pieces(word))]
         row = [known[w] if w in known else self._number(w) for w in words]
         count = max(1, -(-(len(row) - WINDOW) // STRIDE) + 1)
         filled = np.zeros((count - 1) * STRIDE + WINDOW, np.int32)

@@ -44,6 +44,13 @@ def test_scores_of_odd_rows(spark):
     assert quality.score_quality(odd, quality.fit_quality(odd.where("false"), known)).count() == odd.count()
 
 
+@pytest.mark.parametrize("before", [0, 195, 198, 5000])
+def test_text_without_spaces_is_read_to_its_end(before):
+    scorer = toxicity.TextScorer(toxicity.ToxicityModel(toxicity.WordInputs({}, {"nitw": 1.0})))
+    windows = scorer.windows("字" * before + "nitwit" + "字" * 300)  # made up for the test
+    assert scorer.words()[windows][:, :, 1].max() == 1
+
+
 def test_network_gradients_match_differences():
     draw = np.random.default_rng(0)
     model = toxicity.ToxicityModel(toxicity.WordInputs({}, {}))
