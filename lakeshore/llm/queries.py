@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import bpe, html_text, labels, line_dedup, mixing, quality, simhash, token_files, topk, toxicity
+from lakeshore.llm import (bpe, html_text, labels, lexical_search, line_dedup, mixing, prefix_trie, quality, quality_rules,
+                           simhash, token_files, topk, toxicity)
 from lakeshore.session import ship_package
 from lakeshore.sources import tables
 
@@ -69,3 +70,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of one and a half times all words takes from every document."""
     plan = mixing.mix_plan(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its terms."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and what the quality rules make of them."""
+    judged = quality_rules.apply_quality_rules(tables.read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What conversations rebuilt on the head of their family's first one share."""
+    head_turns = F.crc32(F.col("conv_id").cast("string")) % (prefix_trie.LONGEST_HEAD + 1)
+    return prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations"), head_turns)
