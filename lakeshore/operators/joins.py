@@ -1,5 +1,5 @@
-"""Joins Spark has no single operator for: as-of (latest earlier row) and
-point-in-interval range joins.  Both avoid Cartesian products and one-task keys.
+"""Joins Spark has no single operator for: as-of (latest earlier row), point-in-interval
+and interval-overlap joins.  All avoid Cartesian products and one-task keys.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, by: Sequence[str], po
     """Pairs (interval, point) with equal ``by`` keys and start <= point < end.
 
     A null end means no upper bound; ``open_end_until`` (a timestamp literal or
-    column) caps the bins such an interval is expanded into.  Intervals with
+    column not before the last point) caps the bins that intervals are expanded into.  Intervals with
     end < start hold nothing.  Both sides are keyed by (by..., time bin): each
     interval is exploded into the bins it covers and points join on their bin, so
     the join is an equi-join with no Cartesian product; the exact range test
@@ -77,7 +77,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, by: Sequence[str], po
     """
     keys = list(by)
     step = bin_seconds * 1_000_000
-    end_eff = F.coalesce(F.col(end_col), open_end_until) if open_end_until is not None else F.col(end_col)
+    end_eff = F.least(F.col(end_col), open_end_until) if open_end_until is not None else F.col(end_col)
     iv = intervals.filter(F.col(end_col).isNull() | (F.col(end_col) >= F.col(start_col)))
     iv = iv.withColumn("_bin", F.explode(F.sequence(
         F.floor(F.unix_micros(F.col(start_col)) / F.lit(step)),
@@ -86,3 +86,24 @@ def interval_join(points: DataFrame, intervals: DataFrame, by: Sequence[str], po
     joined = iv.join(pt, [*keys, "_bin"])
     cond = (F.col(start_col) <= F.col(point_col)) & (F.col(end_col).isNull() | (F.col(point_col) < F.col(end_col)))
     return joined.filter(cond).drop("_bin")
+
+
+def overlapping_pairs(intervals: DataFrame, by: Sequence[str], id_col: str, start_col: str, end_col: str,
+                      bin_seconds: int = 3600) -> DataFrame:
+    """Pairs of intervals with equal ``by`` keys that share an instant, each pair once.
+
+    Intervals include their start and exclude their end; a null end is open, and empty
+    intervals share nothing.  ``id_col`` is unique.  The pair's columns are ``by``, the
+    others of the interval that starts first as they are, and those of the one that starts
+    second with the prefix ``other_``.
+
+    Two intervals overlap exactly if one starts within the other, so every pair is found in
+    the time bin where its second interval starts, and nowhere else: an interval is
+    expanded into the bins it covers, up to the last start of all, and met by the starts.
+    """
+    filled = intervals.where(F.col(start_col).isNotNull() & (F.col(end_col).isNull() | (F.col(end_col) > F.col(start_col))))
+    last = filled.agg(F.max(start_col)).first()[0]
+    others = filled.select(*by, *[F.col(c).alias(f"other_{c}") for c in intervals.columns if c not in by])
+    within = interval_join(others, filled, by, f"other_{start_col}", start_col, end_col, bin_seconds, F.lit(last).cast("timestamp"))
+    later = F.col(f"other_{start_col}") > F.col(start_col)
+    return within.where(later | ((F.col(f"other_{start_col}") == F.col(start_col)) & (F.col(f"other_{id_col}") > F.col(id_col))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.paths import extension, file_name, in_prefix, parent_dir, partition_map, path_segments
 from lakeshore.functions.timeutil import seconds_between, utc_date, utc_floor
-from lakeshore.operators.joins import interval_join
+from lakeshore.operators.joins import interval_join, overlapping_pairs
 from lakeshore.session import materialize, unique_name
 from lakeshore.sources.tables import read_table
 
@@ -330,6 +330,19 @@ def containers_with_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
         seconds_between(F.col("end_ts"), F.col("start_ts")).alias("run_s"))
 
 
+def container_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of containers that ran on one host at the same time, and the time they shared."""
+    ran = read_table(spark, data_dir, "yarn_containers").where(F.col("host_id").isNotNull()).select(
+        "container_id", "host_id", "app_id", "start_ts", "end_ts")
+    pairs = overlapping_pairs(ran, ["host_id"], "container_id", "start_ts", "end_ts")
+    first = F.col("container_id") < F.col("other_container_id")
+    return pairs.select(F.least("container_id", "other_container_id").alias("container_a"),
+                        F.greatest("container_id", "other_container_id").alias("container_b"), "host_id",
+                        F.when(first, F.col("app_id")).otherwise(F.col("other_app_id")).alias("app_a"),
+                        F.when(first, F.col("other_app_id")).otherwise(F.col("app_id")).alias("app_b"),
+                        F.col("other_start_ts").alias("shared_from"), F.least("end_ts", "other_end_ts").alias("shared_to"))
+
+
 def container_host_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heartbeats of each container's host while it ran: a binned point-in-interval join."""
     c = read_table(spark, data_dir, "yarn_containers").select("container_id", "host_id", "start_ts", "end_ts")
@@ -509,6 +522,14 @@ SELECT c.container_id, c.app_id, c.queue, d.hostname, d.rack,
 FROM yarn_containers c LEFT JOIN datanodes d USING (host_id)
 """
 
+CONTAINER_NEIGHBOURS_SQL = """
+WITH ran AS (SELECT * FROM yarn_containers WHERE end_ts IS NULL OR end_ts > start_ts)
+SELECT a.container_id AS container_a, b.container_id AS container_b, a.host_id, a.app_id AS app_a, b.app_id AS app_b,
+       greatest(a.start_ts, b.start_ts) AS shared_from, least(a.end_ts, b.end_ts) AS shared_to
+FROM ran a JOIN ran b ON a.host_id = b.host_id AND a.container_id < b.container_id
+ AND (b.end_ts IS NULL OR a.start_ts < b.end_ts) AND (a.end_ts IS NULL OR b.start_ts < a.end_ts)
+"""
+
 CONTAINER_HOST_BEATS_SQL = """
 WITH p AS (SELECT DISTINCT c.container_id, c.host_id, h.beat_ts
            FROM yarn_containers c JOIN dn_heartbeats h ON h.host_id = c.host_id AND h.beat_ts >= c.start_ts
