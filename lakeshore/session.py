@@ -162,5 +162,15 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; it must be new."""
+    part = f"{path.rsplit('/', 1)[0]}/.{unique_name('part')}"
+    write_text(spark, part, text)
+    of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = of(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(of(path)) or not fs.rename(of(part), of(path)):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -23,6 +23,16 @@ TICKS_RAW = T.StructType([
     T.StructField("attrs", T.StringType()),
 ])
 
+#: Valid trades as the processed zone keeps them.
+PROCESSED_TICKS = T.StructType([
+    T.StructField("venue", T.StringType()), T.StructField("tick_id", T.LongType()),
+    T.StructField("symbol", T.StringType()), T.StructField("trade_ts", T.TimestampType()),
+    T.StructField("trade_date", T.DateType()), T.StructField("price", T.DecimalType(24, 8)),
+    T.StructField("qty", T.DecimalType(24, 8)), T.StructField("side", T.StringType()),
+    T.StructField("account_id", T.LongType()), T.StructField("ingest_ts", T.TimestampType()),
+    T.StructField("src_file", T.StringType()), T.StructField("line_no", T.LongType()),
+])
+
 MONEY = T.DecimalType(24, 8)
 
 WALLETS = T.StructType([
