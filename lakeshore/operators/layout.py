@@ -124,3 +124,34 @@ def zorder(df: DataFrame, cols: Sequence[str], dest: str, files: int, bits: int
     (z.repartitionByRange(files, "_z").sortWithinPartitions("_z").drop("_z")
       .write.parquet(dest))
     return dest
+
+
+def _depth(col: Column, bounds: Sequence) -> Column:
+    """How many of the sorted bounds a value reaches, by a binary search written as CASE."""
+    if not bounds:
+        return F.lit(0)
+    middle = len(bounds) // 2
+    return F.when(col >= F.lit(bounds[middle]), F.lit(middle + 1) + _depth(col, bounds[middle + 1:])) \
+        .otherwise(_depth(col, bounds[:middle]))
+
+
+def cluster(df: DataFrame, cols: Sequence[str], dest: str, files: int, bits: int = 6, sample_rows: int = 20_000) -> str:
+    """Write ``df`` in ``files`` files, each narrow in all of ``cols`` together.
+
+    Every column is cut into up to ``2 ** bits`` ranges with about equally many rows, by a
+    sample of bounded size, so that a few very common values don't leave the rest in one
+    range.  Rows are dealt to files in the Z-order of their ranges; nulls come first.  The
+    sample shapes the files alone, never their rows.
+    """
+    rows = max(df.count(), 1)
+    sample = df.select(*cols).sample(min(1.0, sample_rows / rows), seed=17).collect()
+    z, shares = F.lit(0).cast("long"), 1 << bits
+    for i, c in enumerate(cols):
+        values = sorted(row[c] for row in sample if row[c] is not None)
+        # A very common value is several bounds at once and so keeps its share of the ranges.
+        bounds = [values[len(values) * share // shares] for share in range(1, shares)] if values else []
+        depth = F.coalesce(_depth(F.col(c), bounds), F.lit(0)).cast("long")
+        for b in range(bits):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(depth, b).bitwiseAND(F.lit(1)), b * len(cols) + i))
+    df.withColumn("_z", z).repartitionByRange(files, "_z", *cols).sortWithinPartitions(*cols).drop("_z").write.parquet(dest)
+    return dest

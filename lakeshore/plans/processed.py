@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions import ticks as tk
 from lakeshore.operators import changes as ch
-from lakeshore.operators.layout import TARGET_FILE_BYTES, compact, zorder
+from lakeshore.operators.file_index import FileIndex
+from lakeshore.operators.layout import TARGET_FILE_BYTES, cluster, compact, zorder
 from lakeshore.plans.ingest import clean_ticks, clean_ticks_cte, ingest_ticks
-from lakeshore.session import planned_bytes, work_dir
+from lakeshore.session import materialize, planned_bytes, work_dir
 from lakeshore.sources.partitioned import read_partitioned, write_partitioned
 from lakeshore.sources.tables import read_table
 
@@ -100,6 +101,32 @@ def processed_zorder(spark: SparkSession, data_dir: str, files: int | None = Non
     return spark.read.parquet(dest)
 
 
+def clustered_trades(spark: SparkSession, data_dir: str, files: int | None = None) -> FileIndex:
+    """The processed ticks clustered on symbol, account and time, with an index of their
+    files; by default in files of the usual size, yet enough of them to skip most."""
+    raw = read_table(spark, data_dir, "ticks_raw")
+    files = files or max(64, -(-planned_bytes(raw) // TARGET_FILE_BYTES))
+    columns, path = ["symbol", "account_id", "trade_ts"], work_dir(spark, "clustered")
+    ticks = materialize(clean_ticks(raw).select(*DATASET_COLUMNS), "clean-ticks")
+    return FileIndex(spark, cluster(ticks, columns, path, files), f"{path}-index").build(columns)
+
+
+#: The lookups of the report: a symbol, an account, and an hour.
+TRADE_LOOKUPS = {
+    "symbol": {"equal": {"symbol": "LOR-QRT"}},
+    "account": {"equal": {"account_id": 1000000000000029}},
+    "time": {"between": {"trade_ts": (dt.datetime(2026, 3, 8, 12, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 8, 13, tzinfo=dt.timezone.utc))}},
+}
+
+
+def clustered_trade_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of a symbol, of an account and of an hour, from the files that can hold them."""
+    index = clustered_trades(spark, data_dir)
+    found = [index.read(**lookup).select(F.lit(name).alias("lookup"), "venue", "tick_id", "symbol", "account_id", "trade_ts",
+                                         "side", "price", "qty") for name, lookup in TRADE_LOOKUPS.items()]
+    return found[0].union(found[1]).union(found[2])
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Independent DuckDB statements of the same results, used by the tests as oracles.
 
@@ -131,4 +158,12 @@ SELECT {_DATASET} FROM target WHERE trade_date <> DATE '2026-03-04'
 
 PROCESSED_COMPACT_SQL = "WITH " + clean_ticks_cte() + f"SELECT {_DATASET} FROM clean"
 
+CLUSTERED_TRADE_LOOKUP_SQL = "WITH " + clean_ticks_cte() + """
+SELECT lookup, venue, tick_id, symbol, account_id, trade_ts, side, price, qty
+FROM clean JOIN (VALUES ('symbol'), ('account'), ('time')) AS l(lookup) ON CASE lookup
+    WHEN 'symbol' THEN symbol = 'LOR-QRT'
+    WHEN 'account' THEN account_id = 1000000000000029
+    ELSE trade_ts >= TIMESTAMPTZ '2026-03-08 12:00:00+00' AND trade_ts < TIMESTAMPTZ '2026-03-08 13:00:00+00' END
+"""
+
 PROCESSED_ZORDER_SQL = PROCESSED_COMPACT_SQL
