@@ -14,14 +14,14 @@ from lakeshore.functions.timeutil import utc_date
 
 # A plain decimal number as the feed should send it: 1 to 16 digits, optionally a
 # dot and 1 to 8 fraction digits.
-PLAIN_DECIMAL_PATTERN = r"^[0-9]{1,16}(\.[0-9]{1,8})?$"
+PLAIN_DECIMAL_PATTERN = r"^[0-9]{1,16}(\.[0-9]{1,8})?\z"
 
 # Spellings of the trade side accepted after trimming and lower-casing.
 BUY_SPELLINGS = ("buy", "b")
 SELL_SPELLINGS = ("sell", "s")
 
 # A normalized symbol is three upper-case letters, a dash and three more.
-KNOWN_SYMBOL_PATTERN = r"^[A-Z]{3}-[A-Z]{3}$"
+KNOWN_SYMBOL_PATTERN = r"^[A-Z]{3}-[A-Z]{3}\z"
 
 # Rejection reasons, in the order the checks are applied.
 REJECT_REASONS = ("null_trade_ts", "bad_price", "bad_qty", "bad_side")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.session import list_files, materialize
+from lakeshore.sources.partitioned import read_partitioned
 
 TARGET_FILE_BYTES = 134217728
 
@@ -26,14 +27,15 @@ def partition_sizes(df: DataFrame, partition_col: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, src: str, dest: str, partition_col: str,
-            target_bytes: int = TARGET_FILE_BYTES) -> str:
+            target_bytes: int = TARGET_FILE_BYTES, schema: T.StructType | None = None) -> str:
     """Rewrite a partitioned dataset so each partition has about one file per ``target_bytes``.
 
     Each row is assigned to (partition, bucket) with ``bucket < ceil(bytes/target)``
     for its partition; a hash shuffle on that pair lets many tasks write in
-    parallel while no partition gets more files than its target count.
+    parallel while no partition gets more files than its target count.  With ``schema``
+    given, a dataset without files is read as one without rows.
     """
-    df = spark.read.option("basePath", src).parquet(src)
+    df = read_partitioned(spark, src, schema=schema)
     targets = materialize(partition_sizes(df, partition_col).select(
         "_p", F.ceil(F.col("_bytes") / F.lit(target_bytes)).alias("_files")), "compaction-targets")
     total = max(1, targets.agg(F.sum("_files")).first()[0] or 0)

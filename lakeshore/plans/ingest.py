@@ -16,7 +16,7 @@ from lakeshore.operators.dedup import pick_per_key
 from lakeshore.session import materialize, work_dir
 from lakeshore.sources.delimited import CORRUPT, read_csv
 from lakeshore.sources.partitioned import read_partitioned, write_partitioned
-from lakeshore.sources.schemas import TICKS_RAW
+from lakeshore.sources.schemas import PROCESSED_TICKS, TICKS_RAW
 from lakeshore.sources.tables import read_table
 
 TICK_KEY = ["venue", "tick_id"]
@@ -59,7 +59,7 @@ def ingest_ticks(spark: SparkSession, raw: DataFrame, processed_dir: str,
     """
     write_partitioned(clean_ticks(raw), processed_dir, ["trade_date"])
     write_partitioned(rejected_ticks(raw), quarantine_dir, ["reason"])
-    return read_partitioned(spark, processed_dir).select(*tk.PROCESSED_COLUMNS)
+    return read_partitioned(spark, processed_dir, schema=PROCESSED_TICKS).select(*tk.PROCESSED_COLUMNS)
 
 
 def ingest_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ TICK_RULE_FUNCTIONS = {
     "tick_side(word STRING) RETURNS STRING":
         "CASE WHEN lower(trim(word)) IN ('buy', 'b') THEN 'buy' WHEN lower(trim(word)) IN ('sell', 's') THEN 'sell' END",
     "tick_number(word STRING) RETURNS DECIMAL(24, 8)":
-        "CASE WHEN trim(word) RLIKE '^[0-9]{1,16}([.][0-9]{1,8})?$' AND try_cast(trim(word) AS DECIMAL(24, 8)) > 0 "
+        "CASE WHEN trim(word) RLIKE '^[0-9]{1,16}([.][0-9]{1,8})?\\\\z' AND try_cast(trim(word) AS DECIMAL(24, 8)) > 0 "
         "THEN try_cast(trim(word) AS DECIMAL(24, 8)) END",
 }
 

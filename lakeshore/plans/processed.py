@@ -19,6 +19,7 @@ from lakeshore.operators.layout import TARGET_FILE_BYTES, cluster, compact, zord
 from lakeshore.plans.ingest import clean_ticks, clean_ticks_cte, ingest_ticks
 from lakeshore.session import materialize, planned_bytes, work_dir
 from lakeshore.sources.partitioned import read_partitioned, write_partitioned
+from lakeshore.sources.schemas import PROCESSED_TICKS
 from lakeshore.sources.tables import read_table
 
 SCAN_FROM = dt.date(2026, 3, 3)
@@ -44,7 +45,7 @@ def processed_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks and volume per day and symbol, reading only partitions in the date range."""
     path = build_processed(spark, read_table(spark, data_dir, "ticks_raw"), "partition_scan")
     rng = F.col("trade_date").between(F.lit(SCAN_FROM), F.lit(SCAN_TO))
-    return daily_symbol_counts(read_partitioned(spark, path, rng))
+    return daily_symbol_counts(read_partitioned(spark, path, rng, schema=PROCESSED_TICKS))
 
 
 def processed_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def processed_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFra
     touched = full.filter(F.col("ingest_ts") >= F.lit(LATE_SLICE_CUTOFF)).select("trade_date").distinct()
     late = full.join(F.broadcast(touched), "trade_date", "left_semi")
     write_partitioned(late.select(*tk.PROCESSED_COLUMNS), path, ["trade_date"], mode="overwrite", dynamic=True)
-    return read_partitioned(spark, path).select(*DATASET_COLUMNS, "ingest_ts")
+    return read_partitioned(spark, path, schema=PROCESSED_TICKS).select(*DATASET_COLUMNS, "ingest_ts")
 
 
 def ticks_replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def ticks_replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.col("trade_date") == F.lit(REPLACE_DAY)
     new = clean_ticks(raw).filter(day).select(*tk.PROCESSED_COLUMNS)
     replace_day(spark, path, new, day)
-    return read_partitioned(spark, path).select(*DATASET_COLUMNS)
+    return read_partitioned(spark, path, schema=PROCESSED_TICKS).select(*DATASET_COLUMNS)
 
 
 def replace_day(spark: SparkSession, path: str, new: DataFrame, where) -> None:
@@ -76,7 +77,7 @@ def replace_day(spark: SparkSession, path: str, new: DataFrame, where) -> None:
     slice is then rewritten with dynamic partition overwrite, so only its
     partition directories change.
     """
-    target = read_partitioned(spark, path)
+    target = read_partitioned(spark, path, schema=PROCESSED_TICKS)
     ch.replace_where(target.select(*new.columns), new, where, check=True)
     write_partitioned(new, path, ["trade_date"], mode="overwrite", dynamic=True)
 
@@ -87,8 +88,8 @@ def processed_compact(spark: SparkSession, data_dir: str, small_file_rows: int =
     base = work_dir(spark, "compact")
     write_partitioned(clean_ticks(raw), f"{base}/small", ["trade_date"], max_records_per_file=small_file_rows,
                       rebalance=False)
-    compact(spark, f"{base}/small", f"{base}/compacted", "trade_date")
-    return read_partitioned(spark, f"{base}/compacted").select(*DATASET_COLUMNS)
+    compact(spark, f"{base}/small", f"{base}/compacted", "trade_date", schema=PROCESSED_TICKS)
+    return read_partitioned(spark, f"{base}/compacted", schema=PROCESSED_TICKS).select(*DATASET_COLUMNS)
 
 
 def processed_zorder(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:

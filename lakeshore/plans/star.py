@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.session import work_dir
 from lakeshore.sources.partitioned import read_partitioned, write_partitioned
@@ -40,8 +41,10 @@ def region_revenue(orders: DataFrame, customer: DataFrame, nation: DataFrame,
 def region_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write orders partitioned by year, read back 1996-1997 by pruning, then report."""
     path = work_dir(spark, "orders_by_year")
-    write_orders_by_year(read_table(spark, data_dir, "orders"), path)
-    orders = read_partitioned(spark, path, F.col("order_year").isin(*REPORT_YEARS))
+    source = read_table(spark, data_dir, "orders")
+    write_orders_by_year(source, path)
+    schema = T.StructType([*source.schema.fields, T.StructField("order_year", T.IntegerType())])
+    orders = read_partitioned(spark, path, F.col("order_year").isin(*REPORT_YEARS), schema=schema)
     return region_revenue(orders,
                           read_table(spark, data_dir, "customer"),
                           read_table(spark, data_dir, "nation"),

@@ -119,6 +119,8 @@ def replication_watch(spark: SparkSession, data_dir: str, prefix: str = AUDIT_PR
     beats = read_table(spark, data_dir, "dn_heartbeats")
     span = beats.agg(F.min("beat_ts").alias("s"), F.max("beat_ts").alias("e")).first()
     s_ts, e_ts = span["s"], span["e"]
+    if s_ts is None:  # no beats, no ticks
+        return spark.createDataFrame([], "tick_ts timestamp, live long, dead long, under_all long, missing_all long, under_prefix long")
     total_hosts = dn.count()
     n_ticks = int((e_ts - s_ts).total_seconds() // interval_s) + 1
     tick_of = lambda k: F.timestamp_micros(F.unix_micros(F.lit(s_ts)) + k * F.lit(interval_s * 1_000_000))

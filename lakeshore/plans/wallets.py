@@ -15,10 +15,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.operators import changes as ch
 from lakeshore.operators.dedup import pick_per_key
 from lakeshore.session import work_dir
+from lakeshore.sources.schemas import WALLETS
 from lakeshore.sources.tables import read_table
 
 KEY = "wallet_id"
@@ -123,13 +125,18 @@ def build_history(wallets: DataFrame, changes: DataFrame, snapshot_ts: dt.dateti
                       "_version", "_commit_ts", "_op")
 
 
+#: The history as stored; ``_version`` names its directories.
+HISTORY = T.StructType([*WALLETS.fields, T.StructField("_version", T.LongType()), T.StructField("_commit_ts", T.TimestampType()),
+                        T.StructField("_op", T.StringType())])
+
+
 def write_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
     history.write.partitionBy("_version").parquet(path)
     return read_history(spark, path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*WALLET_COLS, F.col("_version").cast("long"), "_commit_ts", "_op")
+    return spark.read.schema(HISTORY).parquet(path).select(*WALLET_COLS, F.col("_version").cast("long"), "_commit_ts", "_op")
 
 
 def history_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
@@ -161,7 +168,7 @@ def version_at(history: DataFrame, ts: dt.datetime) -> int:
 
 
 def max_batch(spark: SparkSession, data_dir: str) -> int:
-    return int(read_table(spark, data_dir, "wallet_changes").agg(F.max("batch_id")).first()[0])
+    return int(read_table(spark, data_dir, "wallet_changes").agg(F.max("batch_id")).first()[0] or 0)
 
 
 def wallet_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +268,7 @@ def rollback_rows(history: DataFrame, target_version: int, new_version: int) ->
 def wallet_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append version L+1 equal to the state at floor(L/2); return its rows."""
     hist, path = history_table(spark, data_dir)
-    last = int(hist.agg(F.max("_version")).first()[0])
+    last = int(hist.agg(F.max("_version")).first()[0] or 0)
     rows = rollback_rows(hist, last // 2, last + 1)
     rows.write.mode("append").partitionBy("_version").parquet(path)
     appended = read_history(spark, path).filter(F.col("_version") == last + 1)

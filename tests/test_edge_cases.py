@@ -11,6 +11,7 @@ from lakeshore.operators.layout import compact, files_per_partition
 from lakeshore.operators.sequence import sequence_rows
 from lakeshore.plans import catalog
 from lakeshore.plans.eventlog import parse_lines
+from lakeshore.plans.ingest import register_tick_rules
 from lakeshore.session import work_dir
 from lakeshore.sources.schemas import TICKS_RAW
 from lakeshore.streaming import ticks as streams
@@ -104,3 +105,12 @@ def test_late_drop_counts(spark):
     rows = streams.stream_late_drop(spark, f"{root}/landing/*", f"{root}/work").collect()
     # Trade 4 landed 27 minutes late, behind the watermark; the window of trade 6 is still open.
     assert sum(r.ticks for r in rows) == 4
+
+
+@pytest.mark.parametrize("number, valid", [("1.5", True), (" 1.5 ", True), ("1.5\n", False), ("\n1.5", False), ("1.5\r\n", False)])
+def test_line_breaks_are_no_part_of_a_number(spark, number, valid):
+    register_tick_rules(spark)
+    row = spark.createDataFrame([(number,)], "n string").select(
+        tk.is_plain_positive_decimal(F.col("n")), F.expr("tick_number(n) IS NOT NULL")).first()
+    assert tuple(row) == (valid, valid)
+    assert not spark.createDataFrame([("QRT-USD\n",)], "s string").where(F.col("s").rlike(tk.KNOWN_SYMBOL_PATTERN)).count()
