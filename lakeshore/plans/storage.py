@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.paths import extension, file_name, in_prefix, parent_dir, partition_map, path_segments
 from lakeshore.functions.timeutil import seconds_between, utc_date, utc_floor
+from lakeshore.functions.uptime import uptime_spans
 from lakeshore.operators.joins import interval_join, overlapping_pairs
-from lakeshore.session import materialize, unique_name
+from lakeshore.session import materialize, ship_package, unique_name
 from lakeshore.sources.tables import read_table
 
 # A datanode is dead after this many seconds without a heartbeat (2 x 5 min
@@ -332,6 +333,17 @@ def containers_with_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
         seconds_between(F.col("end_ts"), F.col("start_ts")).alias("run_s"))
 
 
+def datanode_uptime_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's unbroken times up and down, from the first to the last beat of all."""
+    ship_package(spark)
+    beats = read_table(spark, data_dir, "dn_heartbeats")
+    span = beats.agg(F.min("beat_ts").alias("s"), F.max("beat_ts").alias("e")).first()
+    rows = hosts(spark, data_dir).select("host_id").join(beats.select("host_id", "beat_ts").distinct(), "host_id", "left")
+    rows = rows.where(F.lit(span["s"] is not None)).withColumns({
+        "first_ts": F.lit(span["s"]).cast("timestamp"), "last_ts": F.lit(span["e"]).cast("timestamp"), "silent_after_s": F.lit(DEAD_AFTER_S)})
+    return uptime_spans(rows.asTable().partitionBy("host_id").orderBy("beat_ts"))
+
+
 def container_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of containers that ran on one host at the same time, and the time they shared."""
     ran = read_table(spark, data_dir, "yarn_containers").where(F.col("host_id").isNotNull()).select(
@@ -524,6 +536,19 @@ SELECT c.container_id, c.app_id, c.queue, d.hostname, d.rack,
 FROM yarn_containers c LEFT JOIN datanodes d USING (host_id)
 """
 
+DATANODE_UPTIME_SPANS_SQL = """
+WITH p AS (SELECT min(beat_ts) AS s, max(beat_ts) AS e FROM dn_heartbeats),
+b AS (SELECT DISTINCT host_id, beat_ts FROM dn_heartbeats WHERE host_id IN (SELECT host_id FROM datanodes)),
+n AS (SELECT *, lag(beat_ts) OVER w AS before, lead(beat_ts) OVER w AS after FROM b WINDOW w AS (PARTITION BY host_id ORDER BY beat_ts)),
+edges AS (  -- the host is up from each first beat until 90 seconds after each last one
+    SELECT host_id, beat_ts AS edge, 'up' AS state FROM n WHERE before IS NULL OR beat_ts - before > INTERVAL 90 SECOND
+    UNION ALL SELECT host_id, beat_ts + INTERVAL 90 SECOND, 'down' FROM n WHERE after IS NULL OR after - beat_ts > INTERVAL 90 SECOND
+    UNION ALL SELECT host_id, s, 'down' FROM datanodes, p WHERE s IS NOT NULL),
+spans AS (SELECT host_id, edge AS span_start, least(coalesce(lead(edge) OVER (PARTITION BY host_id ORDER BY edge, state), e), e) AS span_end, state
+          FROM edges, p)
+SELECT * FROM spans WHERE span_start < span_end
+"""
+
 CONTAINER_NEIGHBOURS_SQL = """
 WITH ran AS (SELECT * FROM yarn_containers WHERE end_ts IS NULL OR end_ts > start_ts)
 SELECT a.container_id AS container_a, b.container_id AS container_b, a.host_id, a.app_id AS app_a, b.app_id AS app_b,
