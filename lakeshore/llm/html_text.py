@@ -29,6 +29,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -54,13 +55,18 @@ NOT_TEXT_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrum
 #: Start tags that end an open element of these kinds, as browsers read them.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
-_DEEPEST = 60
+#: Open elements up to which the tree keeps its structure; below, only parts that may be left
+#: out stay elements of their own, and all else is text between block ends.
+_DEEPEST = 200
 #: Pages that must agree before a text counts as part of the template; at least half of the host's pages must, too.
 _CONSTANT_PAGES = 8
 #: Elements that hold the article whatever they are called.
 _ALWAYS_READ = frozenset("html body main article".split())
 
 
+_NUMBER = re.compile(r"[0-9]+")
+
+
 @lru_cache(1 << 16)
 def _named(key: str) -> bool:
     """Whether an element's tag or names say that it is no part of an article."""
@@ -79,6 +85,9 @@ class Element:
         self.closed = named and (tag in CONTAINERS or tag == "form")
         self.skip = tag in NOT_TEXT or named and not self.closed
 
+    def is_inline(self) -> bool:
+        return self.tag not in BLOCKS
+
 
 class _Tree(HTMLParser):
     """Builds elements from any markup, closing what browsers close."""
@@ -87,11 +96,18 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("")
         self.open = [self.root]
+        self.holders = [self.root]  # what holds the text and children of each open element
+        self.count: Counter[str] = Counter()  # open elements by tag
 
     def _close(self, tags: set[str] | frozenset[str], within: frozenset[str]) -> None:
+        if not any(self.count[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
-                del self.open[i:]
+                if self.holders[i] is not self.open[i] and not all(e.is_inline() for e in self.open[i:]):
+                    self.holders[i].children.append(Element("div"))
+                self.count.subtract(e.tag for e in self.open[i:])
+                del self.open[i:], self.holders[i:]
                 return
             if self.open[i].tag in within:
                 return
@@ -101,18 +117,27 @@ class _Tree(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in _ENDS:
             self._close(_ENDS[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
-        names = " ".join(v for k, v in attrs if k in ("class", "id") and v).lower()
+        # Numbers in names often count pages or parts, so alike elements differ in them.
+        names = _NUMBER.sub("0", " ".join(v for k, v in attrs if k in ("class", "id") and v).lower())
         # A page has one html and one body, often with the page's own number among their names.
         element = Element(tag, f"{tag}.{names}" if names and tag not in ("html", "body") else tag)
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < _DEEPEST:
+        holder, flat = self.holders[-1], len(self.open) >= _DEEPEST and tag not in VOID
+        if flat and (holder.skip or holder.closed or not (element.skip or element.closed)):
+            if not element.is_inline():
+                holder.children.append(Element("div"))
+        else:
+            holder.children.append(element)
+            holder = element
+        if tag not in VOID:
             self.open.append(element)
+            self.holders.append(holder)
+            self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, frozenset())
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        self.holders[-1].children.append(data)
 
 
 def parse(html: str | None) -> Element:
