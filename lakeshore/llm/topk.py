@@ -12,7 +12,7 @@ pass starts every shard from that floor and skips whatever cannot reach it.
 
 Components are floored to integer steps, so scores are exact and ties go to the smaller
 id.  Vectors that are null or hold null or non-finite components take no part; nor do
-rows without an id.  Vectors of different lengths are compared only with their own kind.
+rows without an id.  Rows that share an id are rows of their own, each with its own partners.  Vectors of different lengths are compared only with their own kind.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ SHARD, BLOCK, LEAF = 16384, 2048, 256
 class BallTree:
     """Nodes over integer vectors held as doubles, which multiply exactly below 2^53."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray):
         order, self.nodes = np.arange(len(ids)), []
         pending = [(0, len(ids))]
         while pending:
@@ -52,12 +52,12 @@ class BallTree:
             middle = (end - start) // 2
             order[start:end] = order[start:end][np.argpartition(side, middle)]
             pending += [(start, start + middle), (start + middle, end)]
-        self.ids, self.vectors = ids[order], vectors[order]
+        self.ids, self.rows, self.vectors = ids[order], rows[order], vectors[order]
         self.centres = np.array([n[0] for n in self.nodes])
         self.radii = np.array([n[1] for n in self.nodes])
 
     def search(self, own: np.ndarray, queries: np.ndarray, k: int, floor: np.ndarray, leaves: int | None = None):
-        """Per query, the best k ids and scores at or above ``floor``, ``own`` left out."""
+        """Per query, the best k ids and scores at or above ``floor``, the row ``own`` left out."""
         n = len(queries)
         # A hair above, so that rounding cannot put a bound below a true score.
         bounds = (queries @ self.centres.T + np.linalg.norm(queries, axis=1)[:, None] * self.radii) * (1 + 1e-12) + 1e-6
@@ -74,7 +74,7 @@ class BallTree:
                 _, _, start, end = self.nodes[node[group[0]]]
                 found = queries[group] @ self.vectors[start:end].T
                 names = np.broadcast_to(self.ids[start:end], found.shape)
-                found = np.where(names == own[group][:, None], -np.inf, found)
+                found = np.where(self.rows[start:end] == own[group][:, None], -np.inf, found)
                 found, names = np.hstack([scores[group], found]), np.hstack([ids[group], names])
                 best = np.lexsort((names, -found), axis=1)[:, :k]
                 scores[group], ids[group] = np.take_along_axis(found, best, 1), np.take_along_axis(names, best, 1)
@@ -89,16 +89,16 @@ def _steps(steps: int):
 def _search(name: str, pairs: DataFrame, shards: DataFrame, k: int, leaves: int | None) -> DataFrame:
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "hits": []})
-        tree = BallTree(right["vec_id"].to_numpy(), np.stack(right["steps"]))
-        own = left["vec_id"].to_numpy()
+            return pd.DataFrame({"asker": [], "query_id": [], "hits": []})
+        tree = BallTree(right["vec_id"].to_numpy(), right["row"].to_numpy(), np.stack(right["steps"]))
+        own = left["row"].to_numpy()
         ids, scores = tree.search(own, np.stack(left["steps"]), k, left["floor"].to_numpy(), leaves)
         hits = [[{"score": int(s), "vec_id": int(i)} for i, s in zip(*row) if s > -np.inf] for row in zip(ids, scores)]
-        return pd.DataFrame({"query_id": own, "hits": hits})
+        return pd.DataFrame({"asker": own, "query_id": left["vec_id"].to_numpy(), "hits": hits})
 
     keys = ["size", "shard", "block"]
     found = pairs.groupBy(*keys).cogroup(shards.groupBy(*keys)).applyInPandas(
-        search, "query_id long, hits array<struct<score:long,vec_id:long>>")
+        search, "asker long, query_id long, hits array<struct<score:long,vec_id:long>>")
     return materialize(found, name)
 
 
@@ -108,21 +108,21 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 20, steps: int = 6
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists(
         "vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = materialize(vectors.where(usable).select("vec_id", _steps(steps).alias("steps"), is_query.alias("asks"))
-                       .withColumn("size", F.size("steps")), "vectors")
+                       .withColumn("size", F.size("steps")).withColumn("row", F.monotonically_increasing_id()), "vectors")
     count, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, -(-count // SHARD)), max(1, -(-asked // BLOCK))
-    dealt = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-    blocked = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
-    held = rows.select("size", "vec_id", "steps", dealt.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    asks = rows.where("asks").select("size", "vec_id", "steps", blocked.alias("block"))
+    dealt = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
+    blocked = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(blocks)).cast("int")
+    held = rows.select("size", "vec_id", "row", "steps", dealt.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    asks = rows.where("asks").select("size", "vec_id", "row", "steps", blocked.alias("block"))
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
 
     def best(found: DataFrame) -> DataFrame:
-        return found.select("query_id", F.explode("hits").alias("hit")).select("query_id", "hit.score", "hit.vec_id").withColumn(
-            "rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))).where(F.col("rank") <= k)
+        return found.select("asker", "query_id", F.explode("hits").alias("hit")).select("asker", "query_id", "hit.score", "hit.vec_id").withColumn(
+            "rank", F.row_number().over(Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id"))).where(F.col("rank") <= k)
 
     asks = materialize(asks, "queries")
     first = _search("first-leaves", asks.select("*", every_shard, F.lit(float("-inf")).alias("floor")), held, k, 1)
-    floors = best(first).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("floor"))
-    floored = materialize(asks.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf")))), "floors")
+    floors = best(first).where(F.col("rank") == k).select(F.col("asker").alias("row"), F.col("score").cast("double").alias("floor"))
+    floored = materialize(asks.join(floors, "row", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf")))), "floors")
     return best(_search("top-k", floored.select("*", every_shard), held, k, None)).select("query_id", "rank", "vec_id", "score")

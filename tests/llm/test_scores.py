@@ -158,6 +158,13 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch, size):
     assert {tuple(r) for r in got} == expected
 
 
+def test_rows_that_share_an_id_are_partners(spark):
+    ship_package(spark)
+    rows = [(0, [1.0, 0.0]), (0, [0.5, 0.5]), (3, [0.25, 0.0]), (3, [0.25, 0.0])]
+    got = topk.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<float>"), F.col("vec_id") % 20 == 0, 3).collect()
+    assert sorted(map(tuple, got)) == sorted([(0, 1, 0, 2048), (0, 2, 3, 1024), (0, 3, 3, 1024), (0, 1, 0, 2048), (0, 2, 3, 512), (0, 3, 3, 512)])
+
+
 def test_pages_of_a_host_that_are_all_alike_keep_their_text(spark):
     ship_package(spark)
     page = "<html><body><nav>menu</nav><div><h1>Head</h1><p>One text.</p></div><footer>end</footer></body></html>"
