@@ -2,10 +2,15 @@
 
 Words enter the network as four numbers: how much likelier the word itself is in toxic
 texts, and the highest, lowest and mean of the same measure over its character 4-grams,
-so unseen forms of a known stem still count.  A gated recurrent unit reads a window of
-words in each direction, attention pools its states, and a logistic unit scores the
-window.  All windows of a text are scored, each overlapping the next, and the text gets
-the highest score.
+so unseen forms of a known stem still count.  A gated recurrent unit reads the text in
+each direction, attention pools the states of a window of words, and a logistic unit scores
+the window.  A window starts at every word that has enough words after it, all windows are
+scored, and the text gets the highest score.
+
+The unit reads a text in blocks, each after a lead-in of the words before it (after it, in
+the other direction), so blocks of many texts are read side by side.  Windows share the
+states of their words: the sums that attention needs for all of them come from five
+additions a word.
 
 Labels belong to whole texts, so a toxic text teaches through the window that scores
 highest so far, while every window of a clean text is clean.  While the network is
@@ -30,9 +35,12 @@ from pyspark.sql import DataFrame
 
 from lakeshore.llm.labels import labelled_sample
 
-WINDOW, STRIDE, UNITS = 32, 24, 6
+#: Words in a window (a power of two), in a block and in a lead-in; units in each direction.
+WINDOW, BLOCK, LEAD, UNITS = 32, 64, 16, 6
 _WORD = re.compile(r"[^\W\d_]+")
-_WINDOWS_AT_ONCE = 4096
+_BLOCKS_AT_ONCE = 2048
+#: How often a toxic text's window is learnt from; clean texts give three windows each.
+_TOXIC_TURNS = 2
 LONGEST_WORD = 200
 
 
@@ -70,6 +78,49 @@ def log_odds(texts: Iterable[tuple[set[str], int]]) -> dict[str, float]:
     return odds
 
 
+@dataclass
+class Reading:
+    """Word numbers of texts in blocks, each with the lead-ins on both sides.
+
+    A text fills whole blocks, the rest of the last with number 0, and counts as ``WINDOW``
+    words at least; ``first`` is where it starts among the words of all blocks."""
+
+    blocks: np.ndarray
+    first: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, rows: list[np.ndarray]) -> Reading:
+        words = np.array([max(len(row), WINDOW) for row in rows])
+        counts, blocks = -(-words // BLOCK), []
+        for row, count in zip(rows, counts):
+            filled = np.zeros(count * BLOCK + 2 * LEAD, np.int32)
+            filled[LEAD:LEAD + len(row)] = row
+            blocks.append(np.lib.stride_tricks.sliding_window_view(filled, BLOCK + 2 * LEAD)[::BLOCK])
+        return cls(np.concatenate(blocks), (np.cumsum(counts) - counts) * BLOCK, words)
+
+    def starts(self) -> np.ndarray:
+        """Whether a window starts at each word."""
+        ends = np.append(self.first[1:], len(self.blocks) * BLOCK)
+        return np.arange(ends[-1]) <= np.repeat(self.first + self.words - WINDOW, ends - self.first)
+
+    def windows(self, starts: np.ndarray) -> np.ndarray:
+        """Word numbers of the windows at ``starts``, with the lead-ins on both sides."""
+        text = np.searchsorted(self.first, starts, side="right") - 1
+        at = starts[:, None] + np.arange(-LEAD, WINDOW + LEAD)
+        inside = (at >= self.first[text, None]) & (at < (self.first + self.words)[text, None])
+        own = self.blocks[:, LEAD:LEAD + BLOCK].reshape(-1)
+        return np.where(inside, own[np.where(inside, at, 0)], 0)
+
+
+def window_sums(x: np.ndarray) -> np.ndarray:
+    """Sums of each ``WINDOW`` neighbours, by doubling, so that no large sums cancel out."""
+    step = 1
+    while step < WINDOW:
+        x, step = x[:-step] + x[step:], 2 * step
+    return x
+
+
 @dataclass
 class WordInputs:
     """The four numbers of each word."""
@@ -141,19 +192,23 @@ class ToxicityModel:
         self.out = draw.normal(0, 0.3, 2 * UNITS).astype(np.float32)
         self.bias = np.zeros(1, np.float32)
 
-    def _pool(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        weight = np.exp(np.clip(states @ self.attention, -30, 30))
-        weight /= weight.sum(0)
-        pooled = np.einsum("tn,tnu->nu", weight, states)
-        return weight, pooled, _sigmoid(pooled @ self.out + self.bias)
-
-    def score(self, table: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Scores of windows, rows of word numbers; ``table`` has each word's part of the gates."""
-        width = 3 * UNITS
-        steps = [table[windows[:, t]] for t in range(WINDOW)]
-        ahead = self.sides[0].forward([s[:, :width] for s in steps])
-        back = self.sides[1].forward([s[:, width:] for s in steps[::-1]])[::-1]
-        return self._pool(np.concatenate([np.stack(ahead), np.stack(back)], axis=2))[2]
+    def _weight(self, states: np.ndarray) -> np.ndarray:
+        return np.exp(np.clip(states @ self.attention, -30, 30))
+
+    def score(self, table: np.ndarray, reading: Reading) -> np.ndarray:
+        """The score of the window that starts at each word, -1 where none does; ``table`` has
+        each word's part of the gates."""
+        width, weights, pulls = 3 * UNITS, [], []
+        for start in range(0, len(reading.blocks), _BLOCKS_AT_ONCE):
+            steps = [table[column] for column in reading.blocks[start:start + _BLOCKS_AT_ONCE].T]
+            ahead = self.sides[0].forward([s[:, :width] for s in steps[:-LEAD]])[LEAD:]
+            back = self.sides[1].forward([s[:, width:] for s in steps[:LEAD - 1:-1]])[:LEAD - 1:-1]
+            states = np.concatenate([np.stack(ahead), np.stack(back)], axis=2)
+            weight = self._weight(states)
+            weights.append(weight.T.reshape(-1))
+            pulls.append((weight * (states @ self.out)).T.reshape(-1))
+        scores = _sigmoid(window_sums(np.concatenate(pulls)) / window_sums(np.concatenate(weights)) + self.bias)
+        return np.where(reading.starts(), np.append(scores, np.zeros(WINDOW - 1, np.float32)), -1)
 
     def gates(self, words: np.ndarray) -> np.ndarray:
         return np.hstack([words @ side.w + side.b for side in self.sides]).astype(np.float32)
@@ -162,19 +217,24 @@ class ToxicityModel:
         return [*(p for s in self.sides for p in (s.w, s.u, s.b)), self.attention, self.out, self.bias]
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-        """Of the mean logistic loss over windows ``x`` (window, step, input)."""
-        steps = [x[:, t] for t in range(WINDOW)]
+        """Of the mean logistic loss over windows ``x`` (window, step, input), lead-ins included."""
+        steps = [x[:, t] for t in range(WINDOW + 2 * LEAD)]
+        onward, backward = steps[:-LEAD], steps[:LEAD - 1:-1]
         kept: list[list] = [[], []]
-        ahead = self.sides[0].forward([s @ self.sides[0].w + self.sides[0].b for s in steps], kept[0])
-        back = self.sides[1].forward([s @ self.sides[1].w + self.sides[1].b for s in steps[::-1]], kept[1])[::-1]
+        ahead = self.sides[0].forward([s @ self.sides[0].w + self.sides[0].b for s in onward], kept[0])[LEAD:]
+        back = self.sides[1].forward([s @ self.sides[1].w + self.sides[1].b for s in backward], kept[1])[:LEAD - 1:-1]
         states = np.concatenate([np.stack(ahead), np.stack(back)], axis=2)
-        weight, pooled, score = self._pool(states)
+        weight = self._weight(states)
+        weight /= weight.sum(0)
+        pooled = np.einsum("tn,tnu->nu", weight, states)
+        score = _sigmoid(pooled @ self.out + self.bias)
         error = ((score - y) / len(y)).astype(np.float32)
         dpooled = error[:, None] * self.out
         pull = weight * np.einsum("tnu,nu->tn", states - pooled, dpooled)
         dstates = weight[:, :, None] * dpooled + pull[:, :, None] * self.attention
-        first = self.sides[0].backward(steps, kept[0], list(dstates[:, :, :UNITS]))
-        second = self.sides[1].backward(steps[::-1], kept[1], list(dstates[::-1, :, UNITS:]))
+        none = [np.zeros((len(y), UNITS), np.float32)] * LEAD
+        first = self.sides[0].backward(onward, kept[0], none + list(dstates[:, :, :UNITS]))
+        second = self.sides[1].backward(backward, kept[1], none + list(dstates[::-1, :, UNITS:]))
         return [*first, *second, np.einsum("tn,tnu->u", pull, states), pooled.T @ error, error.sum(keepdims=True)]
 
     @classmethod
@@ -189,30 +249,32 @@ class ToxicityModel:
         for side in (0, 1):
             reader = TextScorer(model, WordInputs.fit([t for t, a in zip(texts, half) if a != side], labels[half != side]))
             for i in np.flatnonzero(half == side):
-                rows[i] = reader.windows(texts[i]) + before
+                rows[i] = reader.read(texts[i]) + before
             tables.append(reader.words())
             before += len(tables[-1])
-        owner, windows, y = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows), labels
-        words = np.concatenate(tables)
+        reading, words, y = Reading.of(rows), np.concatenate(tables), labels
+        starts = np.flatnonzero(reading.starts())
+        owner = np.searchsorted(reading.first, starts, side="right") - 1
+        clean = starts[y[owner] == 0]
         draw = np.random.default_rng(seed)
         means = [np.zeros_like(p) for p in model.parameters()]
         squares = [np.zeros_like(p) for p in model.parameters()]
-        score, turn = words[windows][:, :, :2].max(axis=2).sum(axis=1), 0
+        own = words[reading.blocks[:, LEAD:LEAD + BLOCK]][:, :, :2].max(axis=2).reshape(-1)
+        score, turn = window_sums(own)[starts], 0
         while turn < updates:
             # Of each text its highest window, and for clean texts two more at random.
             order = np.lexsort((-score, owner))
-            top = order[np.concatenate([[True], np.diff(owner[order]) > 0])]
-            clean = np.flatnonzero(y[owner] == 0)
-            chosen = np.concatenate([top, draw.choice(clean, min(len(clean), 2 * int((y == 0).sum())), replace=False)])
+            top = starts[order[np.concatenate([[True], np.diff(owner[order]) > 0])]]
+            chosen = np.concatenate([np.repeat(top, np.where(y == 1, _TOXIC_TURNS, 1)), draw.choice(clean, min(len(clean), 2 * int((y == 0).sum())), replace=False)])
             draw.shuffle(chosen)
             for batch in np.array_split(chosen, max(1, len(chosen) // 64)):
                 turn += 1
-                for p, g, m, s in zip(model.parameters(), model.gradients(words[windows[batch]], y[owner[batch]]), means, squares):
+                labelled = y[np.searchsorted(reading.first, batch, side="right") - 1]
+                for p, g, m, s in zip(model.parameters(), model.gradients(words[reading.windows(batch)], labelled), means, squares):
                     m += 0.1 * (g - m)
                     s += 0.01 * (g * g - s)
                     p -= 0.01 * (m / (1 - 0.9 ** turn)) / (np.sqrt(s / (1 - 0.99 ** turn)) + 1e-7)
-            table = model.gates(words)
-            score = np.concatenate([model.score(table, part) for part in np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1)])
+            score = model.score(model.gates(words), reading)[starts]
         return model
 
 
@@ -243,35 +305,26 @@ class TextScorer:
         self.numbers[word] = row
         return row
 
-    def windows(self, text: str | None) -> np.ndarray:
-        """Word numbers of all windows of a text, at least one, filled up with 0."""
+    def read(self, text: str | None) -> np.ndarray:
+        """The numbers of a text's words."""
         known = self.numbers
         words = [piece for word in (text or "").split() for piece in ((word,) if len(word) <= LONGEST_WORD else _pieces(word))]
-        row = [known[w] if w in known else self._number(w) for w in words]
-        count = max(1, -(-(len(row) - WINDOW) // STRIDE) + 1)
-        filled = np.zeros((count - 1) * STRIDE + WINDOW, np.int32)
-        filled[:len(row)] = row
-        return np.lib.stride_tricks.sliding_window_view(filled, WINDOW)[::STRIDE]
+        return np.array([known[w] if w in known else self._number(w) for w in words], np.int32)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """The highest window score of each text."""
-        best = np.zeros(len(texts))
         if len(self.numbers) > self.MOST_WORDS or len(self._inputs) > self.MOST_WORDS:
             self._start()
-        waiting, owners, held = [], [], 0
+        best, waiting, held = [np.empty(0)], [], 0
         for i, text in enumerate(texts):
-            own = self.windows(text)
-            waiting.append(own)
-            owners.append(np.full(len(own), i))
-            held += len(own)
-            if held >= _WINDOWS_AT_ONCE or i == len(texts) - 1:
-                windows, owner = np.concatenate(waiting), np.concatenate(owners)
-                table = self.model.gates(self.words())
-                for start in range(0, held, _WINDOWS_AT_ONCE):
-                    part = slice(start, start + _WINDOWS_AT_ONCE)
-                    np.maximum.at(best, owner[part], self.model.score(table, windows[part]))
-                waiting, owners, held = [], [], 0
-        return best
+            waiting.append(self.read(text))
+            held += len(waiting[-1]) // BLOCK + 1
+            if held >= _BLOCKS_AT_ONCE or i == len(texts) - 1:
+                reading = Reading.of(waiting)
+                scores = self.model.score(self.model.gates(self.words()), reading)
+                best.append(np.maximum.reduceat(scores, reading.first).astype(float))
+                waiting, held = [], 0
+        return np.concatenate(best)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ToxicityModel:

@@ -47,20 +47,58 @@ def test_scores_of_odd_rows(spark):
 @pytest.mark.parametrize("before", [0, 195, 198, 5000])
 def test_text_without_spaces_is_read_to_its_end(before):
     scorer = toxicity.TextScorer(toxicity.ToxicityModel(toxicity.WordInputs({}, {"nitw": 1.0})))
-    windows = scorer.windows("字" * before + "nitwit" + "字" * 300)  # made up for the test
-    assert scorer.words()[windows][:, :, 1].max() == 1
-
-
-def test_network_gradients_match_differences():
+    words = scorer.read("字" * before + "nitwit" + "字" * 300)  # made up for the test
+    assert scorer.words()[words][:, 1].max() == 1
+
+
+def plain_states(side, words, back):
+    """The states of one direction at each word, each block after its lead-in, word by word."""
+    blank, states = np.zeros(4), np.zeros((len(words), toxicity.UNITS))
+    for block in range(0, len(words), toxicity.BLOCK):
+        at = range(block - toxicity.LEAD, block + toxicity.BLOCK)
+        if back:
+            at = range(block + toxicity.BLOCK + toxicity.LEAD - 1, block - 1, -1)
+        h = np.zeros(toxicity.UNITS)
+        for i in at:
+            x = (words[i] if 0 <= i < len(words) else blank) @ side.w + side.b
+            z, r = (1 / (1 + np.exp(-(x[g] + h @ side.u[:, g]))) for g in (slice(0, 6), slice(6, 12)))
+            h = (1 - z) * h + z * np.tanh(x[12:] + (r * h) @ side.u[:, 12:])
+            if block <= i < min(block + toxicity.BLOCK, len(words)):
+                states[i] = h
+    return states
+
+
+def test_scores_equal_a_plain_loop_over_all_windows():
+    draw = np.random.default_rng(4)
+    grams = {f"{a}{b}": float(draw.normal()) for a in "abcd" for b in ("abc", "bcd", "dda", "cab")}
+    model = toxicity.ToxicityModel(toxicity.WordInputs({"abcab": 1.5}, grams))
+    texts = ["", "abcab", *(" ".join("".join(draw.choice(list("abcd"), 5)) for _ in range(n)) for n in (31, 32, 33, 64, 65, 200))]
+    expected = []
+    for text in texts:
+        words = np.array([model.inputs.of(w) for w in text.split()] + [(0,) * 4] * (toxicity.WINDOW - len(text.split())))
+        states = np.hstack([plain_states(side, words, back) for side, back in zip(model.sides, (False, True))])
+        scores = []
+        for start in range(len(words) - toxicity.WINDOW + 1):
+            own = states[start:start + toxicity.WINDOW]
+            weight = np.exp(own @ model.attention)
+            scores.append(1 / (1 + np.exp(-(weight @ own / weight.sum() @ model.out + model.bias[0]))))
+        expected.append(max(scores))
+    assert np.allclose(toxicity.TextScorer(model).score(texts), expected, atol=1e-5)
+
+
+def test_network_gradients_match_differences(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", toxicity.WINDOW)
     draw = np.random.default_rng(0)
     model = toxicity.ToxicityModel(toxicity.WordInputs({}, {}))
     for side in model.sides:
         side.w, side.u, side.b = (p.astype(float) for p in (side.w, side.u, side.b))
-    x, y = draw.normal(size=(3, toxicity.WINDOW, 4)), np.array([0, 1, 1])
+    size = toxicity.WINDOW + 2 * toxicity.LEAD
+    x, y = draw.normal(size=(3, size, 4)), np.array([0, 1, 1])
+    reading = toxicity.Reading(np.arange(3 * size).reshape(3, -1), np.arange(3) * toxicity.WINDOW, np.full(3, toxicity.WINDOW))
 
     def loss() -> float:
         table = np.hstack([x.reshape(-1, 4) @ s.w + s.b for s in model.sides])
-        score = model.score(table, np.arange(3 * toxicity.WINDOW).reshape(3, -1))
+        score = model.score(table, reading)[reading.first]
         return float(-np.mean(y * np.log(score) + (1 - y) * np.log(1 - score)))
 
     for parameter, slope in zip(model.parameters(), model.gradients(x, y)):
