@@ -137,11 +137,26 @@ def test_mix_reaches_targets(spark):
 
 def test_one_dominating_text_leaves_no_gap(spark):
     docs = spark.createDataFrame([(0, "w " * 50000, "s")] + [(i, "w " * 100, "s") for i in range(1, 1001)], "doc_id long, text string, source string")
-    # A seed with which the long text comes up after half of the short ones, when it no longer fits.
-    draws = spark.createDataFrame([(0, 50000)], "doc_id long, size long").select(*[mixing._draw(seed) for seed in range(60)]).first()
-    plan = mixing.mix_plan(docs, next(seed for seed, u in enumerate(draws) if 0.4 < u < 0.6), share=0.5)
-    taken, target = plan.select(F.sum(F.col("size") * F.col("copies")), F.max("target")).first()
-    assert target == 75000 and abs(taken - target) <= 50
+    for seed in range(3):
+        taken, target = mixing.mix_plan(docs, seed, share=0.5).select(F.sum(F.col("size") * F.col("copies")), F.max("target")).first()
+        assert target == 75000 and abs(taken - target) <= 50
+
+
+@pytest.mark.parametrize("share", [0.5, 1.2])
+def test_documents_are_taken_as_often_as_their_odds_say(spark, share):
+    docs = spark.range(12000).selectExpr("id doc_id", "repeat('w ', if(id % 2 = 0, 3, 60)) text", "'s' source")
+    rates = {r["size"]: r.rate for r in mixing.mix_plan(docs, share=share).groupBy("size").agg(F.avg("copies").alias("rate")).collect()}
+    # Two digits for 3 words, six for 60: expected copies are in that proportion, and their words add up to the target.
+    rate = share * (3 + 60) / (2 * 3 + 6 * 60)
+    assert abs(rates[3] - 2 * rate) < 0.03 and abs(rates[60] - 6 * rate) < 0.03
+
+
+@pytest.mark.parametrize("text", ["'w w w w w'", "concat('w w w w ', id)"])
+def test_rows_without_ids_meet_the_target(spark, text):
+    docs = spark.range(200).selectExpr("cast(null as long) doc_id", f"{text} text", "'s' source")
+    for share in (0.3, 1.0, 1.5):
+        taken, target, rows = mixing.mix_plan(docs, share=share).select(F.sum(F.col("size") * F.col("copies")), F.max("target"), F.count("*")).first()
+        assert rows == 200 and abs(taken - target) <= 5
 
 
 def plain_order_minhash(words: list[str], k: int = 5) -> set[tuple]:
