@@ -27,8 +27,12 @@ TASK_SCHEMA = T.StructType([
 BAD_SCHEMA = T.StructType([T.StructField("log_path", T.StringType()), T.StructField("bad_lines", T.LongType())])
 
 
-def log_line_stream(spark: SparkSession, lines_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(SPARK_LOG_LINES).option("maxFilesPerTrigger", files_per_trigger)
+#: Logs are many and small, so a micro-batch is bounded by the size of its files, not by their number.
+BYTES_PER_TRIGGER = 256 << 20
+
+
+def log_line_stream(spark: SparkSession, lines_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    return (spark.readStream.schema(SPARK_LOG_LINES).option("maxBytesPerTrigger", bytes_per_trigger)
             .parquet(lines_dir))
 
 

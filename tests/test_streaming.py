@@ -131,6 +131,16 @@ def test_eventlog_stream_equals_batch_parse(spark):
     assert metrics == {1: 900, 2: None}
 
 
+def test_many_small_logs_share_a_micro_batch(spark):
+    landing, work = work_dir(spark, "landing_m"), work_dir(spark, "events_m")
+    # Made-up logs of one line each.
+    line = '{"Event":"SparkListenerTaskEnd","Stage ID":0,"Stage Attempt ID":0,"Task Info":{"Task ID":1,"Host":"h"}}'
+    lines = [(f"/spark-logs/eventlog_v2_app_{i}/events_1_app_{i}", 1, line) for i in range(12)]
+    spark.createDataFrame(lines, SPARK_LOG_LINES).repartition(12, "log_path").write.partitionBy("line_no").parquet(landing)
+    assert sev.eventlog_tasks_stream(spark, f"{landing}/*", work).count() == 12
+    assert len(os.listdir(local_path(f"{work}/tasks"))) == 1
+
+
 def test_keyed_table_deltas_snapshots_and_replays(spark):
     from pyspark.sql import types as T
 
