@@ -85,6 +85,17 @@ def test_minute_bars_and_positions(spark):
     assert got == {(7, "QRT-USD"): Decimal("1"), (9, "QRT-USD"): Decimal("3")}
 
 
+def test_changes_are_joined_by_account_and_time(spark):
+    minutes = [-5.001, -5, 0, 4.999, 5, 5.001, 10, 600]
+    trades = spark.createDataFrame([("kelvo", i, 7, at(7 * i)) for i in range(4)], "venue string, tick_id long, account_id long, trade_ts timestamp")
+    changes = spark.createDataFrame([(i, 1, "U", 7, at(m)) for i, m in enumerate(minutes)],
+                                    "change_seq long, wallet_id long, op string, account_id long, change_ts timestamp")
+    near = st.trades_near_changes(trades, changes)
+    assert keyed(near, ["tick_id", "change_seq"]) == sorted((i, j) for i in range(4) for j, m in enumerate(minutes) if abs(m - 7 * i) <= 5)
+    # A join on the account alone would compare all of its trades with all of its changes.
+    assert "(t_slice" in near._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _change(seq, batch, wid, op, bal, minute):
     return (seq, batch, wid, op, 1000 + wid, "EUR", Decimal(bal) if bal is not None else None, "active", at(minute))
 
