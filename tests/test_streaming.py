@@ -96,6 +96,17 @@ def test_changes_are_joined_by_account_and_time(spark):
     assert "(t_slice" in near._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_late_trades_are_dropped_in_a_few_micro_batches(spark):
+    landing, work = work_dir(spark, "landing_l"), work_dir(spark, "late_l")
+    rows = [raw(i, "kelvo", "ZEL-EUR", 60 * i, 60 * i, "1", "1", "buy", 8, "/landing/a.csv", i) for i in range(6)]
+    late = raw(9, "kelvo", "ZEL-EUR", 1, 360, "1", "1", "buy", 8, "/landing/a.csv", 9)
+    for i, row in enumerate([*rows, late]):
+        os.utime(land(spark, [row], landing, f"f{i}"), (1_700_000_000 + i, 1_700_000_000 + i))
+    found = st.stream_late_drop(spark, f"{landing}/*", work, triggers=2)
+    assert at(1) not in {r["window_start"] for r in found.collect()}
+    assert len([f for f in os.listdir(local_path(f"{work}/ckpt_late/commits")) if f.isdigit()]) <= 4
+
+
 def _change(seq, batch, wid, op, bal, minute):
     return (seq, batch, wid, op, 1000 + wid, "EUR", Decimal(bal) if bal is not None else None, "active", at(minute))
 
