@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions import ticks as tk
 from lakeshore.operators import backup as bk
 from lakeshore.plans import ingest, risk
-from lakeshore.session import unique_name, work_dir
+from lakeshore.session import list_files, unique_name, work_dir
 from lakeshore.sources.delimited import write_csv
 from lakeshore.sources.schemas import TICKS_RAW
 from lakeshore.sources.tables import read_table
@@ -34,6 +34,12 @@ def test_backup_of_partitioned_table_keeps_types(spark):
     assert {tuple(r) for r in spark.table(f"{db}.t").select("code", "n").collect()} == {("01", 1), ("1", 2), (None, 3)}
 
 
+def test_delimited_files_stay_small_enough_for_one_task(spark):
+    folder = work_dir(spark, "delimited")
+    write_csv(spark.range(450_000).coalesce(1), folder)
+    assert len(list_files(spark, folder, ".csv")) == 3
+
+
 def test_landing_files_give_the_same_ticks_as_the_table(spark, sf0001):
     # Symbols and files with awkward characters are made up for the test.
     odd = F.when(F.col("line_no") % 7 == 0, F.concat("src_file", F.lit(' ,"x"\n;é'))).otherwise(F.col("src_file"))
