@@ -25,6 +25,12 @@ def _both(kind: str, one: Column, other: Column, dtype: T.DataType) -> Column:
     return F.coalesce(one + other, one, other).cast(dtype)
 
 
+def ranged(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` written once with ``_range``, the number of the range that holds a row."""
+    return materialize(df.repartitionByRange(*[F.col(k).asc() for k in keys], *order)
+                       .withColumn("_range", F.spark_partition_id()), "ranges")
+
+
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], results: Mapping[str, tuple[str, str]],
             with_own: bool = True) -> DataFrame:
     """``df`` with, per result ``name -> (kind, column)``, the sum, minimum or maximum of a
@@ -32,13 +38,18 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], results
 
     ``order`` is total within the keys, which are not null.  Nulls don't count; a result
     over nothing is null."""
-    placed = materialize(df.repartitionByRange(*[F.col(k).asc() for k in keys], *order)
-                         .withColumn("_range", F.spark_partition_id()), "ranges")
+    return run_over(ranged(df, keys, order), keys, order, results, with_own).drop("_range")
+
+
+def run_over(placed: DataFrame, keys: Sequence[str], order: Sequence[Column], results: Mapping[str, tuple[str, str]],
+             with_own: bool = True, backwards: bool = False) -> DataFrame:
+    """:func:`running` over rows that :func:`ranged` has cut by the same order or, ``backwards``,
+    by its reverse.  ``_range`` stays, so several runs can share one cut."""
     own = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if with_own else -1)
     inside = placed.withColumns({name: _FUNCTIONS[kind](column).over(own) for name, (kind, column) in results.items()})
     parts = placed.groupBy(*keys, "_range").agg(*[_FUNCTIONS[kind](column).alias(f"_{name}") for name, (kind, column) in results.items()])
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(F.col("_range").desc() if backwards else F.col("_range")).rowsBetween(Window.unboundedPreceding, -1)
     carried = parts.select(*keys, "_range", *[_FUNCTIONS[kind](f"_{name}").over(before).alias(f"_{name}") for name, (kind, _) in results.items()])
     return inside.join(carried, [*keys, "_range"]).withColumns(
         {name: _both(kind, F.col(name), F.col(f"_{name}"), inside.schema[name].dataType) for name, (kind, _) in results.items()}
-    ).select(*df.columns, *results)
+    ).select(*placed.columns, *results)
