@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.operators.dominance import count_dominating
-from lakeshore.operators.scans import running
+from lakeshore.operators.scans import ranged, run_over, running
 from lakeshore.plans.executions import realised_profit
 
 EXACT = Context(prec=60)
@@ -58,7 +58,23 @@ def test_dominance_equals_comparing_all_pairs(spark):
     assert set(map(tuple, found.collect())) == expected
 
 
+def test_dominance_across_blocks_equals_comparing_all_pairs(spark):
+    draw = random.Random(5)
+    rows = [(i, draw.choice("aab"), draw.randint(0, 40), draw.randint(0, 40)) for i in range(300)] + [(900, "z", 1, 1)]
+    found = count_dominating(spark.createDataFrame(rows, "id long, g string, x int, y int"), ["g"], ["id"], "x", "y", block_bits=4)
+    expected = {(i, g, x, y, sum(h == g and u > x and v > y for _, h, u, v in rows), sum(h == g for _, h, _, _ in rows)) for i, g, x, y in rows}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_one_busy_key_fills_many_ranges(spark):
     rows = spark.range(100_000).select(F.lit(1).alias("k"), "id", (F.col("id") % 7).alias("v"))
     found = running(rows, ["k"], [F.col("id").asc()], {"total": ("sum", "v"), "most": ("max", "v")}).where("id in (0, 50000, 99999)")
     assert sorted((r.id, r.total, r.most) for r in found.collect()) == [(i, sum(j % 7 for j in range(i + 1)), min(i, 6)) for i in (0, 50000, 99999)]
+
+
+def test_runs_in_both_directions_share_one_cut(spark):
+    rows = spark.range(1000).select(F.lit(1).alias("k"), "id", (F.col("id") % 7).alias("v"))
+    so_far = run_over(ranged(rows, ["k"], [F.col("id").asc()]), ["k"], [F.col("id").asc()], {"total": ("sum", "v")})
+    found = run_over(so_far, ["k"], [F.col("id").desc()], {"next": ("min", "id")}, with_own=False, backwards=True)
+    assert sorted((r.id, r.total, r.next) for r in found.collect()) == [
+        (i, sum(j % 7 for j in range(i + 1)), i + 1 if i < 999 else None) for i in range(1000)]
