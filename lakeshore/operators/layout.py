@@ -31,19 +31,20 @@ def compact(spark: SparkSession, src: str, dest: str, partition_col: str,
     """Rewrite a partitioned dataset so each partition has about one file per ``target_bytes``.
 
     Each row is assigned to (partition, bucket) with ``bucket < ceil(bytes/target)``
-    for its partition; a hash shuffle on that pair lets many tasks write in
-    parallel while no partition gets more files than its target count.  With ``schema``
+    for its partition.  Every such pair is one task, which writes one file and never
+    holds more rows than that.  With ``schema``
     given, a dataset without files is read as one without rows.
     """
     df = read_partitioned(spark, src, schema=schema)
     targets = materialize(partition_sizes(df, partition_col).select(
-        "_p", F.ceil(F.col("_bytes") / F.lit(target_bytes)).alias("_files")), "compaction-targets")
+        "_p", F.ceil(F.col("_bytes") / F.lit(target_bytes)).alias("_files"))
+        .withColumn("_end", F.sum("_files").over(Window.orderBy("_p"))), "compaction-targets")
     total = max(1, targets.agg(F.sum("_files")).first()[0] or 0)
     spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != partition_col]), F.col("_files"))
     planned = (df.join(targets, F.col(partition_col).eqNullSafe(F.col("_p")))
-                 .withColumn("_bucket", spread)
-                 .repartition(total, partition_col, "_bucket")
-                 .drop("_p", "_files", "_bucket"))
+                 .withColumn("_task", (F.col("_end") - 1 - spread).cast("int"))
+                 .repartitionById(total, F.col("_task"))
+                 .drop("_p", "_files", "_end", "_task"))
     planned.write.partitionBy(partition_col).parquet(dest)
     return dest
 

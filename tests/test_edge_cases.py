@@ -114,3 +114,12 @@ def test_line_breaks_are_no_part_of_a_number(spark, number, valid):
         tk.is_plain_positive_decimal(F.col("n")), F.expr("tick_number(n) IS NOT NULL")).first()
     assert tuple(row) == (valid, valid)
     assert not spark.createDataFrame([("QRT-USD\n",)], "s string").where(F.col("s").rlike(tk.KNOWN_SYMBOL_PATTERN)).count()
+
+
+def test_compaction_writes_every_file_in_a_task_of_its_own(spark):
+    from lakeshore.operators.layout import compact
+    root = work_dir(spark, "compact_tasks")
+    spark.range(40_000).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(f"{root}/small")
+    compact(spark, f"{root}/small", f"{root}/large", "part", target_bytes=10_000)
+    tasks = [f.rsplit("/", 1)[-1].split("-")[1] for f in list_files(spark, f"{root}/large", ".parquet")]
+    assert len(tasks) > 8 and len(set(tasks)) == len(tasks)
