@@ -6,7 +6,7 @@ and then reads the files that are left.  Ranges are decided by the bounds, singl
 both, so a rare value is found in few files even where every file spans it.
 
 A Bloom filter has ten bits for every row of its file and four hashes; it is stored in
-pieces of 32,768 bits, and a lookup reads at most four of them per file.
+words of 64 bits, and a lookup needs at most four of them per file.
 """
 
 from __future__ import annotations
@@ -39,10 +39,11 @@ class FileIndex:
             .withColumn("_pieces", F.ceil(F.col("_rows") * BITS_PER_ROW / PIECE_BITS)).write.parquet(f"{self.index_path}/bounds")
         files = self.spark.read.parquet(f"{self.index_path}/bounds").select("_file", "_pieces")
         for c in columns:
-            values = rows.where(F.col(c).isNotNull()).select("_file", c).distinct().join(files, "_file")
+            values = rows.where(F.col(c).isNotNull()).select("_file", c).join(files, "_file")
             bits = values.select("_file", F.explode(_bits(F.col(c), F.col("_pieces"))).alias("_bit"))
-            bits.groupBy("_file", F.floor(F.col("_bit") / PIECE_BITS).alias("_piece")) \
-                .agg(F.bitmap_construct_agg(F.col("_bit") % PIECE_BITS).alias("_bits")).write.parquet(f"{self.index_path}/values/{c}")
+            # Tasks join the bits of their rows to words at once and so never hold or sort the rows.
+            bits.groupBy("_file", F.expr("shiftright(_bit, 6)").alias("_word")) \
+                .agg(F.bit_or(F.expr("shiftleft(1L, cast(_bit & 63 as int))")).alias("_bits")).write.parquet(f"{self.index_path}/values/{c}")
         return self
 
     def files(self, equal: Mapping[str, Any] | None = None, between: Mapping[str, tuple[Any, Any]] | None = None) -> list[str]:
@@ -55,10 +56,9 @@ class FileIndex:
             wanted = F.lit(value).cast(table.schema[f"low_{c}"].dataType)
             table = table.where(wanted.between(F.col(f"low_{c}"), F.col(f"high_{c}")))
             bits = table.select("_file", F.explode(_bits(wanted, F.col("_pieces"))).alias("_bit")) \
-                .select("_file", F.floor(F.col("_bit") / PIECE_BITS).alias("_piece"), (F.col("_bit") % PIECE_BITS).cast("int").alias("_bit"))
-            held = F.conv(F.hex(F.substr("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-            is_set = held.bitwiseAND(F.pow(F.lit(2), F.col("_bit") % 8).cast("int")) > 0
-            found = bits.join(self.spark.read.parquet(f"{self.index_path}/values/{c}"), ["_file", "_piece"]).where(is_set)
+                .select("_file", F.expr("shiftright(_bit, 6)").alias("_word"), F.expr("cast(_bit & 63 as int)").alias("_bit"))
+            is_set = F.expr("shiftright(_bits, _bit) & 1") == 1
+            found = bits.join(self.spark.read.parquet(f"{self.index_path}/values/{c}"), ["_file", "_word"]).where(is_set)
             table = table.join(found.groupBy("_file").count().where(F.col("count") == HASHES), "_file", "left_semi")
         return sorted(row[0] for row in table.select("_file").collect())
 

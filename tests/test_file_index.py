@@ -55,3 +55,9 @@ def test_empty_table(spark):
     cluster(spark.createDataFrame([], "symbol string, account long"), ["symbol", "account"], path, 4)
     index = FileIndex(spark, path, f"{path}-index").build(["symbol", "account"])
     assert index.read(equal={"symbol": "x"}).isEmpty()
+
+
+def test_filters_are_kept_in_words(spark, index):
+    words = spark.read.parquet(f"{index.index_path}/values/account")
+    assert dict(words.dtypes)["_bits"] == "bigint"
+    assert words.groupBy("_file", "_word").count().where("count > 1").isEmpty()
